@@ -79,3 +79,16 @@ def as_double(v: Column) -> Column:
 def as_int(v: Column) -> Column:
     """A number truncated toward zero, a boolean or an integer string, as an int."""
     return F.try_variant_get(v, "$", "int")
+
+
+def fence(c: Column) -> Column:
+    """Return ``c`` unchanged while stopping the optimizer from moving
+    predicates below the projection that computes it.
+
+    Catalyst treats deterministic expressions as free to recompute: a filter
+    on a field derived from a parsed document would be pushed under the
+    projection with the whole parse inlined into it, once per reference.
+    Projections holding a non-deterministic expression are not crossed, so
+    the document is parsed once per row. The wrapper never changes a value.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), c)

@@ -53,7 +53,7 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit(_WRAP_OPEN), text, F.lit(_WRAP_CLOSE)))
     single = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     is_obj_text = text.rlike(r"^[ \t\n\r]*\{")
-    doc = F.when(single & is_obj_text, F.try_variant_get(wrapped, "$[0]", "variant"))
+    doc = J.fence(F.when(single & is_obj_text, F.try_variant_get(wrapped, "$[0]", "variant")))
     return (
         df.withColumn("_text", text)
         .withColumn("_doc", doc)
@@ -224,7 +224,7 @@ def validate(df: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
         .otherwise(F.lit(REASON_PREFIX["validation"]))
     )
     return (
-        df.withColumn("motif", check)
+        df.withColumn("motif", J.fence(check))
         .withColumn("cause", F.when(F.col("motif") == "enrichissement", cause))
         .withColumn("raison", F.when(F.col("motif").isNotNull(), F.concat(stage, detail)))
     )

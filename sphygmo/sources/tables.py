@@ -42,9 +42,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON is CPU-bound; a table landed as one or two large files
+    would otherwise be parsed by one or two tasks. Wide scans (the normal
+    case for large tables) are left as they are, so no extra shuffle is paid.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw broker records of the observation topic, as landed."""
-    return read_table(spark, base_dir, "bp_messages")
+    return spread(read_table(spark, base_dir, "bp_messages"), spark)
 
 
 def patients(spark: SparkSession, base_dir: str) -> DataFrame:
