@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def distinct_estimate(df: DataFrame, by: str, value: str, lg_k: int = 14) -> DataFrame:
-    """Per group: exact row count and an HLL sketch estimate of distinct
-    ``value`` (relative error about 1/sqrt(2^lg_k); small sets are held
-    exactly by the sketch's list mode). Sketches merge map-side."""
+def distinct_estimate(df: DataFrame, by: str, value: str, lg_nom_entries: int = 14) -> DataFrame:
+    """Per group: exact row count and a theta (k-minimum-values) sketch
+    estimate of distinct ``value``. Below 2^lg_nom_entries distinct values
+    the sketch keeps every hash, so the count is exact; above, the relative
+    error is about 1/sqrt(2^lg_nom_entries). Sketches merge map-side.
+    Values are prefixed before hashing because the sketch skips empty
+    strings; NULL is counted as one value."""
+    v = F.coalesce(F.concat(F.lit("v:"), F.col(value).cast("string")), F.lit("null"))
     return df.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias("distinct_approx"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(v, lg_nom_entries)).alias("distinct_approx"),
     )
 
 

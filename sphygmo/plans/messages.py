@@ -336,8 +336,34 @@ def outcomes(spark, base_dir, cfg: Settings = DEFAULT):
     )
 
 
-def observation_backfill(spark, base_dir, cfg: Settings = DEFAULT):
-    """Batch replay of the consumer: the routing outcome of every delivery."""
+def write_backfill_sinks(spark, base_dir, root: str, cfg: Settings = DEFAULT) -> None:
+    """Rebuild the consumer's file sinks from the whole landed table.
+
+    Dead letters and alerts are replaced; the archive (JSON lines) and the
+    anomaly store are partitioned by day and only the replayed days are
+    overwritten. A rerun leaves every table exactly as after one run.
+    """
+    import os
+
+    def save(df, name, fmt="parquet", by=()):
+        w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
+        if by:
+            w = w.partitionBy(*by)
+        w.save(os.path.join(root, name))
+
+    save(dead_letters(spark, base_dir, cfg), "dead_letters")
+    save(bp_alerts(spark, base_dir, cfg), "alerts")
+    save(normal_archive(spark, base_dir, cfg), "archive", fmt="json", by=("archive_day",))
+    save(anomaly_store_upsert(spark, base_dir, cfg), "anomaly_store", by=("store_day",))
+
+
+def observation_backfill(spark, base_dir, cfg: Settings = DEFAULT, sink_root: str | None = None):
+    """Batch replay of the consumer: rebuilds the file sinks under
+    ``sink_root`` (a new folder in the work area when not given) and returns
+    the routing outcome of every delivery."""
+    from sphygmo.session import fresh_path
+
+    write_backfill_sinks(spark, base_dir, sink_root or fresh_path(spark, "backfill"), cfg)
     return outcomes(spark, base_dir, cfg).select("partition", "offset", "obs_id", "id_patient", "destination", "alerted")
 
 

@@ -82,3 +82,34 @@ def test_consumer_laws(spark, sf001):
     anomalies = o.where(F.col("destination") == "anomaly").select("partition", "offset")
     assert alerts.subtract(anomalies).count() == 0
     assert o.where("alerted").count() == alerts.count()
+
+
+def test_backfill_rerun_is_idempotent(spark, sf001, tmp_path):
+    root = str(tmp_path / "sinks")
+    M.observation_backfill(spark, sf001, sink_root=root)
+
+    def snapshot():
+        return {
+            name: sorted(map(repr, (spark.read.json if name == "archive" else spark.read.parquet)(os.path.join(root, name)).collect()))
+            for name in ("dead_letters", "alerts", "archive", "anomaly_store")
+        }
+
+    first = snapshot()
+    M.observation_backfill(spark, sf001, sink_root=root)
+    assert snapshot() == first
+    assert len(first["anomaly_store"]) == M.anomaly_store_upsert(spark, sf001).count()
+
+
+def test_approx_distinct_within_bounds(spark, sf01):
+    from sphygmo.plans import models
+
+    exact = {
+        r.jour: r.n
+        for r in M.bp_alerts(spark, sf01)
+        .groupBy(F.expr("date_from_unix_date(cast(floor(unix_micros(ts) / 86400000000) as int))").alias("jour"))
+        .agg(F.count_distinct("id_patient").alias("n"))
+        .collect()
+    }
+    for r in models.approx_daily_alerting_patients(spark, sf01).collect():
+        e = exact[r.jour]
+        assert abs(r.patients_approx - e) <= 0.05 * e and (e > 100 or r.patients_approx == e)
