@@ -68,7 +68,7 @@ class Settings:
     crisis_hold_seconds: float = 45.0
     state_ttl_seconds: float = 24 * 3600.0
     sequence_chunk_seconds: int = 3600
-    crisis_chunk_seconds: int = 86400
+    crisis_chunk_seconds: int = 7 * 86400
     # Broker topics of the service: raw observations in, then the validated
     # feed, alerts, dead letters, consumer and producer metrics, and the two
     # dimension topics.

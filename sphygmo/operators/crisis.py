@@ -237,9 +237,14 @@ def detect(
         longest = initial.agg(F.max("duree_crise_secondes")).first()[0]
         spill_us = max(hold_us, int(round((longest or 0) * MICROS)))
 
+    # An explicit partition count keeps adaptive execution from merging the
+    # Python-heavy groups into a few tasks; grouping reuses this partitioning.
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    rows = rows.repartition(width, "id_patient", "_chunk")
     summaries = rows.groupBy("id_patient", "_chunk").applyInPandas(_summaries(hold_us, spill_us, needed), SUMMARY_SCHEMA)
     entries = (
-        summaries.groupBy("id_patient")
+        summaries.repartition(width, "id_patient")
+        .groupBy("id_patient")
         .cogroup(init.groupBy("id_patient"))
         .applyInPandas(_entries(needed), ENTRY_SCHEMA)
     )
