@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -36,21 +37,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (single-machine runs and tests) is a private folder created and set.
+    Reads ``spark.checkpoint.dir`` from the session. Where it is unset, a
+    local session gets a private folder; a cluster session raises, because a
+    folder of the driver's machine is out of its executors' reach.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        current = context._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="sphygmo-work-")
         log.warning("spark.checkpoint.dir is unset; using %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(root)
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared work folder once and go on from that copy."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")

@@ -6,14 +6,10 @@ from sphygmo.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     s = build_session("local[4]", shuffle_partitions=8, app="sphygmo-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
-    yield s
+    return s
 
 
 @pytest.fixture(scope="session")
