@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sphygmo.llm import bpe, langid, mixing
+from sphygmo.llm import bpe, langid, mixing, secrets, topk, urls
+
+#: URL rules that come before mined ones: verdict, host with path.
+WRITTEN_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,3 +61,26 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     samples = langid.language_samples(documents.where(_fold(4) != 2))
     found = langid.identify_languages(documents, samples)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    documents = _table(spark, base_dir, "documents")
+    found = secrets.spans_by_document(documents, secrets.scan_new(documents))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{secrets.RULES[k][0]}") for k in range(3)]
+    base = secrets.span_text(F.filter("spans", lambda s: s["kind"] < 3))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page's URL; mined rules learn from pages labelled toxic or of poor quality."""
+    pages = _table(spark, base_dir, "pages")
+    blocked = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labels = _table(spark, base_dir, "labels").select(F.col("doc_id").alias("page_id"), blocked.alias("blocked"))
+    return urls.judge_urls(pages, WRITTEN_RULES, urls.mine_rules(pages, labels))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best partners of every twentieth vector among all others."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", topk.scaled(F.col("embedding")).alias("values"))
+    return topk.top_k(vectors, F.col("vec_id") % 20 == 0)
