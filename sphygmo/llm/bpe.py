@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 #: The pattern that the rank files were made for; matches are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encodings that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 120_000
+#: Documents returned at once; ids and decoded bytes take more room than their texts.
+ROWS_OUT = 500
 
 
 class ByteBpe:
@@ -141,6 +143,10 @@ def _tokenizer(rank_lines: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(rank_lines, pattern)
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.iloc[i : i + ROWS_OUT] for batch in batches for i in range(0, len(batch), ROWS_OUT))
+
+
 def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode every whole text: ``doc_id``, ``ids`` (binary, little-endian 32-bit each).
 
@@ -153,7 +159,7 @@ def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = _tokenizer(rank_lines, pattern)
-        for batch in batches:
+        for batch in _slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [bpe.encode(t) if t else b"" for t in batch["text"]]})
 
     source = documents.select("doc_id", "text")
@@ -168,7 +174,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = _tokenizer(rank_lines, SPLIT_PATTERN)
-        for batch in batches:
+        for batch in _slices(batches):
             yield batch.assign(decoded=[bpe.decode(i) if i else b"" for i in batch["ids"]])
 
     source = encoded.select("doc_id", "ids")

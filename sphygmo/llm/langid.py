@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -51,20 +51,19 @@ def language_samples(labelled: DataFrame, passages: int = 48, passage_chars: int
     return {lang: _words_only(" ".join(texts)).encode() for lang, texts in samples.items()}
 
 
-def identify_languages(documents: DataFrame, samples: dict[str, bytes], min_score: float = 0.5) -> DataFrame:
-    """Predict the language of every whole text.
-
-    Returns ``doc_id``, ``lang_pred``, ``score`` and ``accepted``. The score is
-    the share that the smallest encoding has among all, each weighed by two to
-    the power of minus its bytes: near 1 if the others are much larger, near
-    1/n if all are alike. A prediction is accepted if its score is above
-    ``min_score``; an even tie between two languages is not. A text that is
-    null or has no letter is ``und`` with score 0, as is every text if there
-    are no samples. Ties go to the first language in order. Only ``doc_id`` and
-    ``text`` are read.
+def language_of(text: Column, samples: dict[str, bytes], min_score: float = 0.5) -> Column:
+    """The predicted language of a whole text: a struct of ``lang_pred``, ``score`` and ``accepted``.
+
+    The score is the share that the smallest encoding has among all, each
+    weighed by two to the power of minus its bytes: near 1 if the others are
+    much larger, near 1/n if all are alike. A prediction is accepted if its
+    score is above ``min_score``; an even tie between two languages is not. A
+    text that is null or has no letter is ``und`` with score 0, as is every
+    text if there are no samples. Ties go to the first language in order.
     """
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double, accepted boolean")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoders = {}
         for lang in sorted(samples):
             content = zstandard.ZstdCompressionDict(samples[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -81,16 +80,13 @@ def identify_languages(documents: DataFrame, samples: dict[str, bytes], min_scor
             return best, 1 / sum(math.exp2(max(-1000, sizes[best] - size)) for size in sizes.values())
 
         for batch in batches:
-            found = [one(text) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "lang_pred": [lang for lang, _ in found],
-                    "score": [score for _, score in found],
-                    "accepted": [score > min_score for _, score in found],
-                }
-            )
-
-    source = documents.select("doc_id", "text")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInPandas(predict, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+            found = pd.DataFrame([one(text) for text in batch], columns=["lang_pred", "score"])
+            yield found.assign(accepted=found["score"] > min_score)
+
+    return predict(text)
+
+
+def identify_languages(documents: DataFrame, samples: dict[str, bytes], min_score: float = 0.5) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` of every document; other columns are not read."""
+    found = documents.select("doc_id", language_of(F.col("text"), samples, min_score).alias("found"))
+    return found.select("doc_id", "found.*")

@@ -16,7 +16,7 @@ from sphygmo.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents for each slice of a source's order, on average.
-SLICE_ROWS = 2000
+SLICE_ROWS = 1000
 
 
 def word_count(text: Column) -> Column:

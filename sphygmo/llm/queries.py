@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sphygmo.llm import bpe, langid, mixing, secrets, topk, urls
+from sphygmo.llm import bpe, html, langid, mixing, ngrams, secrets, simhash, spotsigs, topk, urls
+from sphygmo.session import cut_lineage
 
 #: URL rules that come before mined ones: verdict, host with path.
 WRITTEN_RULES = (
@@ -66,7 +67,7 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of secrets in every document."""
     documents = _table(spark, base_dir, "documents")
-    found = secrets.spans_by_document(documents, secrets.scan_new(documents))
+    found = secrets.spans_by_document(documents, cut_lineage(secrets.scan_new(documents)))
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{secrets.RULES[k][0]}") for k in range(3)]
     base = secrets.span_text(F.filter("spans", lambda s: s["kind"] < 3))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"))
@@ -84,3 +85,28 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth vector among all others."""
     vectors = _table(spark, base_dir, "embeddings").select("vec_id", topk.scaled(F.col("embedding")).alias("values"))
     return topk.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = html.extract_text(_table(spark, base_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash of every document and the group of near copies that it belongs to."""
+    found = simhash.near_duplicates(_table(spark, base_dir, "documents"), shingle=3, bits=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def spot_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    found = spotsigs.compare_edited(_table(spark, base_dir, "documents"))
+    digest = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
+    return found.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model scores of every document; a tenth of them is held out from learning."""
+    found = ngrams.score_documents(_table(spark, base_dir, "documents"), "crc32(string(doc_id)) % 10 != 0")
+    return found.withColumn("held_out", _fold(10) == 0)
