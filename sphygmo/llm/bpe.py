@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 
 #: The pattern that the rank files were made for; matches are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encodings that a Python worker remembers before it starts afresh.
-REMEMBERED = 120_000
+#: Encodings of each kind that a Python worker remembers before it starts afresh.
+REMEMBERED = 250_000
+#: Encoded words that it remembers; frequent ones outlive a fresh start.
+WORDS = 200_000
 #: Documents returned at once; ids and decoded bytes take more room than their texts.
 ROWS_OUT = 500
 
@@ -38,14 +40,11 @@ class ByteBpe:
         self.pieces = regex.compile(pattern)
         self._packed: dict[str, bytes] = {}
         self._halves: dict[bytes, tuple[int, ...]] = {}
-        self._windows: dict[bytes, tuple[int, ...]] = {}
-        self._pairs: dict[tuple[int, int], tuple[int, ...]] = {}
+        self._earlier: dict[str, bytes] = {}
+        self._windows: dict[tuple[int, ...], tuple[int, ...]] = {}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Encode a short window by the definition: merge the lowest rank first, leftmost on ties."""
-        known = self._windows.get(data)
-        if known is not None:
-            return known
         ranks, size = self.ranks, len(data)
         end = list(range(1, size + 1))  # end[i]: where the part starting at i ends
         start = list(range(-1, size))  # start[i]: where the part before i starts
@@ -67,34 +66,36 @@ class ByteBpe:
         while i < size:
             found.append(ranks[data[i : end[i]]])
             i = end[i]
-        if size <= 64:
-            if len(self._windows) >= REMEMBERED:
-                self._windows.clear()
-            self._windows[data] = tuple(found)
         return tuple(found)
 
     def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         """The encoding of two neighbouring strings from their own encodings."""
-        if self._pair(left[-1], right[0]) == (left[-1], right[0]):
-            return left + right
         i = j = 1
+        window = self._pair(left[-1], right[0])
+        if window == (left[-1], right[0]):
+            return left + right
         while True:
-            window = self.merge(b"".join(map(self.tokens.__getitem__, left[-i:] + right[:j])))
             left_stays = i >= len(left) or window[0] == left[-i] or self._stable(left[-i - 1], window[0])
             right_stays = j >= len(right) or window[-1] == right[j - 1] or self._stable(window[-1], right[j])
             if left_stays and right_stays:
                 return left[:-i] + window + right[j:]
             i, j = i if left_stays else min(2 * i, len(left)), j if right_stays else min(2 * j, len(right))
+            window = self._window(left[-i:] + right[:j])
 
-    def _pair(self, a: int, b: int) -> tuple[int, ...]:
-        """The encoding of two tokens' bytes."""
-        found = self._pairs.get((a, b))
+    def _window(self, tokens: tuple[int, ...]) -> tuple[int, ...]:
+        """The encoding of some tokens' bytes."""
+        found = self._windows.get(tokens)
         if found is None:
-            if len(self._pairs) >= REMEMBERED:
-                self._pairs.clear()
-            found = self._pairs[a, b] = self.merge(self.tokens[a] + self.tokens[b])
+            found = self.merge(b"".join(map(self.tokens.__getitem__, tokens)))
+            if len(tokens) <= 4:
+                if len(self._windows) >= REMEMBERED:
+                    self._windows.clear()
+                self._windows[tokens] = found
         return found
 
+    def _pair(self, a: int, b: int) -> tuple[int, ...]:
+        return self._window((a, b))
+
     def _stable(self, a: int, b: int) -> bool:
         return self._pair(a, b) == (a, b)
 
@@ -114,17 +115,19 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
-        packed = self._packed
-        if len(packed) >= REMEMBERED:
-            packed.clear()
+        if len(self._packed) >= WORDS:
+            self._earlier, self._packed = self._packed, {}
+        packed, earlier = self._packed, self._earlier
         parts = []
         for piece in self.pieces.findall(text):
             ids = packed.get(piece)
             if ids is None:
-                data = piece.encode()
-                rank = self.ranks.get(data)
-                found = (rank,) if rank is not None else self.reduce(data)
-                ids = pack(f"<{len(found)}I", *found)
+                ids = earlier.get(piece)
+                if ids is None:
+                    data = piece.encode()
+                    rank = self.ranks.get(data)
+                    found = (rank,) if rank is not None else self.reduce(data)
+                    ids = pack(f"<{len(found)}I", *found)
                 if len(piece) <= 64:
                     packed[piece] = ids
             parts.append(ids)
