@@ -72,8 +72,10 @@ def is_numeric_type(t: Column) -> Column:
 
 
 def as_double(v: Column) -> Column:
-    """A number, a boolean (1 or 0) or a numeric string, as a double."""
-    return F.try_variant_get(v, "$", "double")
+    """A number, a boolean (1 or 0) or a decimal string, as a double. Type
+    suffixes and hexadecimal digits, which a cast would accept, give NULL."""
+    other = F.coalesce(F.try_variant_get(v, "$", "string").rlike(r"(?i)[0-9.][df]\s*$|0x"), F.lit(False))
+    return F.when(~other, F.try_variant_get(v, "$", "double"))
 
 
 def as_int(v: Column) -> Column:

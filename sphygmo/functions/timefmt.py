@@ -11,7 +11,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # ISO-8601 date-time with optional fraction (up to microseconds) and an
 # optional 'Z' or +-HH:MM offset.
 ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

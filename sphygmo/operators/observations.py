@@ -32,10 +32,12 @@ from sphygmo.functions.clinical import classify, stress_adjusted
 from sphygmo.functions.text import last_segment, utf8_text
 from sphygmo.functions.timefmt import parse_iso_utc
 
-# Sentinel appended after the document so that the parser must consume the
-# whole text: "[<text>\n,0]" parses only when <text> is one complete value.
+# Number appended after the document so that the parser must consume the whole
+# text: "[<text>\n,<number>]" has it in second place only when <text> is one
+# complete value. Texts that hold the number themselves are not expected.
+_END = 8093317265540917
 _WRAP_OPEN = "["
-_WRAP_CLOSE = "\n,0]"
+_WRAP_CLOSE = f"\n,{_END}]"
 
 DELIVERY_KEY = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
@@ -51,7 +53,7 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = utf8_text(F.col(value))
     wrapped = F.try_parse_json(F.concat(F.lit(_WRAP_OPEN), text, F.lit(_WRAP_CLOSE)))
-    single = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    single = (F.try_variant_get(wrapped, "$[1]", "bigint") == _END) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     is_obj_text = text.rlike(r"^[ \t\n\r]*\{")
     doc = J.fence(F.when(single & is_obj_text, F.try_variant_get(wrapped, "$[0]", "variant")))
     return (

@@ -25,25 +25,11 @@ VALIDATION_MOTIFS = ("type_ressource", "id_manquant", "composants_manquants", "h
 COORDS = ["topic", "partition", "offset"]
 
 
-_PARSED_PLANS: dict = {}
-
-
 def parsed(spark: SparkSession, base_dir: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Every broker record, decoded, extracted, validated, classified and with
-    typed times (copies kept). Columns a query does not select are pruned.
-
-    The logical plan (not its data) is kept per session, folder and settings,
-    since analysing the decoding expressions costs seconds on the driver.
-    """
-    key = (id(spark), base_dir, cfg)
-    plan = _PARSED_PLANS.get(key)
-    if plan is None or plan.sparkSession is not spark:
-        raw = tables.messages(spark, base_dir)
-        plan = O.with_times(O.with_category(O.parse_messages(raw, cfg), cfg))
-        if len(_PARSED_PLANS) > 16:
-            _PARSED_PLANS.clear()
-        _PARSED_PLANS[key] = plan
-    return plan
+    typed times (copies kept). Columns a query does not select are pruned. The
+    folder is listed anew on each call, so new files are seen."""
+    return O.with_times(O.with_category(O.parse_messages(tables.messages(spark, base_dir), cfg), cfg))
 
 
 def deliveries(spark: SparkSession, base_dir: str, cfg: Settings, *cols) -> DataFrame:

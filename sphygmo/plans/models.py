@@ -60,8 +60,9 @@ def ml_train_risk_model(spark, base_dir, cfg: Settings = DEFAULT, path: str | No
 
 
 def load_or_train(spark, base_dir, cfg: Settings = DEFAULT, path: str | None = None) -> PipelineModel:
-    path = path or model_path(spark, base_dir)
-    if not os.path.exists(os.path.join(path, "metadata")):
+    """The saved model under ``path``; without a path, one trained on the current data."""
+    if path is None:
+        path = model_path(spark, base_dir)
         _train(spark, base_dir, cfg, path)
     return PipelineModel.load(path)
 

@@ -62,6 +62,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark reads it from."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
