@@ -183,3 +183,37 @@ def unread_deliveries(messages: DataFrame, commits: DataFrame, group: str) -> Da
     return out.select("topic", "partition", "offset", "key", "value", "timestamp").dropDuplicates(
         ["topic", "partition", "offset"]
     )
+
+
+def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far every consumer group is behind on every topic partition.
+
+    A group's position is the offset of its latest commit, or the partition's
+    earliest offset without one. Copies of a record count once. Consumer groups
+    are few, so they are listed on the driver and paired with each partition's
+    row of totals.
+    """
+    place = ["topic", "partition"]
+    records = messages.groupBy(*place, "offset").agg(F.min("timestamp").alias("ts"))
+    totals = records.groupBy(*place).agg(F.min("offset").alias("earliest"))
+    newest = messages.agg(F.max("timestamp")).first()[0]
+    groups = [r[0] for r in commits.select("id_groupe").distinct().collect()]
+    latest = commits.groupBy("id_groupe", *place).agg(F.max_by("offset", F.struct("commis_le", "offset")).alias("committed"))
+    listed = F.explode(F.lit(groups) if groups else F.array().cast("array<string>")).alias("id_groupe")
+    positions = totals.select(*place, "earliest", listed).join(latest, ["id_groupe", *place], "left")
+    positions = positions.select("id_groupe", *place, F.coalesce("committed", "earliest").alias("position"))
+    waiting = (
+        positions.join(records, place)
+        .where(F.col("offset") >= F.col("position"))
+        .groupBy("id_groupe", *place)
+        .agg(F.count("*").alias("waiting"), F.min("ts").alias("plus_ancien_ts"))
+    )
+    behind = (F.unix_micros(F.lit(newest).cast("timestamp")) - F.unix_micros("plus_ancien_ts")) / 1_000_000
+    return positions.join(waiting, ["id_groupe", *place], "left").select(
+        "id_groupe",
+        *place,
+        "position",
+        F.coalesce("waiting", F.lit(0)).alias("retard_messages"),
+        "plus_ancien_ts",
+        F.coalesce(behind, F.lit(0.0)).alias("retard_secondes"),
+    )

@@ -557,3 +557,9 @@ def extension_profile_mismatch(spark, base_dir, cfg: Settings = DEFAULT):
         F.coalesce(F.col("age") != F.col("r_age"), F.lit(True)).alias("age_differe"),
     )
     return out.where(F.col("prenom_differe") | F.col("nom_differe") | F.col("age_differe"))
+
+
+def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages and seconds that every consumer group is behind, per topic partition."""
+    landed = tables.read_table(spark, base_dir, "bp_messages").select(*COORDS, "timestamp")
+    return R.consumer_lag(landed, tables.offset_commits(spark, base_dir))
