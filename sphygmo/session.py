@@ -62,10 +62,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _located(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists in the file system that Spark reads it from."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+    system, where = _located(spark, path)
+    return system.exists(where)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file there."""
+    system, where = _located(spark, path)
+    return system.exists(where) and system.getFileStatus(where).isFile()
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:

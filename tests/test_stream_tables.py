@@ -42,3 +42,8 @@ def test_new_files_are_seen(spark, sf001, tmp_path):
     before = messages.outcomes(spark, str(tmp_path)).count()
     rows.where("offset % 2 = 1").write.mode("append").parquet(path)
     assert messages.outcomes(spark, str(tmp_path)).count() == rows.select("topic", "partition", "offset").distinct().count() > before
+
+
+def test_single_file_is_streamed(spark, sf001):
+    streamed = streams.volume_counts_stream(spark, sf001).collect()
+    assert sorted(streamed) == sorted(messages.volume_counts(spark, sf001).collect())
