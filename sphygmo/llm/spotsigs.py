@@ -7,15 +7,18 @@ of a text's chains; two texts are alike as far as their sets agree.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from zlib import crc32
 
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sphygmo.session import cut_lineage
+
 #: Common words that start a chain, in English, German, French and Spanish.
 ANCHORS = frozenset("the is was that der die und ist le la les est el los es que".split())
 #: Common words that a chain passes over.
@@ -116,3 +119,43 @@ def compare_edited(documents: DataFrame) -> DataFrame:
 
     types = ["long", "long", "string", "string", "string", "double", "double"]
     return with_next(documents).mapInPandas(compare, ", ".join(map(" ".join, zip(columns, types, strict=True))))
+
+
+def _measured(prints: DataFrame, similarity: float) -> DataFrame:
+    """Distinct fingerprints with their chains, set size and length band; copies become one row."""
+    chains = F.when(F.length("fingerprint") > 0, F.regexp_extract_all("fingerprint", F.lit(".{8}"), F.lit(0))).otherwise(F.array(F.lit("")))
+    once = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).withColumn("chains", chains)
+    band = F.floor(F.log(F.size("chains").cast("double")) / -math.log(similarity))
+    return once.select("doc_id", "copies", "chains", F.size("chains").alias("size"), band.alias("band"))
+
+
+def find_similar(queries: DataFrame, prints: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Fingerprints in ``prints`` that are alike to those of ``queries`` by ``similarity`` or more.
+
+    Both have ``doc_id`` and ``fingerprint``. Documents with one fingerprint are
+    a class, named by its smallest id and compared once. Returns ``query_id``
+    and ``doc_id`` (classes), ``copies`` (documents in the latter) and
+    ``likeness``. A class finds itself; empty fingerprints are alike.
+
+    Sets can only be alike if their sizes are, so each is looked up in its own
+    length band and the next ones. There, two alike sets must share one of
+    their rarest chains: all but ``similarity`` of the size, and one more. Only
+    such pairs are compared in full.
+    """
+    asked, held = cut_lineage(_measured(queries, similarity)), cut_lineage(_measured(prints, similarity))
+    counts = held.select(F.explode("chains").alias("chain")).groupBy("chain").count()
+
+    def rarest(sets: DataFrame) -> DataFrame:
+        listed = sets.select("doc_id", "size", "band", F.explode("chains").alias("chain")).join(counts, "chain", "left")
+        by_rarity = Window.partitionBy("doc_id").orderBy(F.coalesce("count", F.lit(0)), "chain")
+        needed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
+        return listed.withColumn("at", F.row_number().over(by_rarity)).where(F.col("at") <= needed).select("doc_id", "size", "band", "chain")
+
+    near_bands = F.explode(F.array(*(F.col("band") + step for step in (-1, 0, 1)))).alias("band")
+    left = rarest(asked).select(F.col("doc_id").alias("query_id"), F.col("size").alias("query_size"), near_bands, "chain")
+    sizes_fit = F.least("size", "query_size") >= F.greatest("size", "query_size") * similarity - 1e-9
+    pairs = left.join(rarest(held), ["band", "chain"]).where(sizes_fit).select("query_id", "doc_id").distinct()
+    both = pairs.join(asked.select(F.col("doc_id").alias("query_id"), F.col("chains").alias("query_chains")), "query_id").join(held, "doc_id")
+    common = F.size(F.array_intersect("query_chains", "chains"))
+    alike = (common / (F.size("query_chains") + F.col("size") - common)).alias("likeness")
+    return both.select("query_id", "doc_id", "copies", alike).where(F.col("likeness") >= similarity)

@@ -1,6 +1,8 @@
 import hashlib
+import random
 from statistics import mean
 
+from sphygmo.llm import spotsigs
 from sphygmo.llm.queries import spot_signatures
 from sphygmo.llm.spotsigs import compare_edited, signatures
 
@@ -39,3 +41,23 @@ def test_whole_table(spark, sf01):
     for r in found:
         by_text.setdefault(dict(rows)[r.doc_id], set()).add(r.fingerprint)
     assert all(len(prints) == 1 for prints in by_text.values())
+
+
+def test_search_finds_all_alike(spark):
+    """Random sets with small edits, copies, empty ones and a chain that most sets share."""
+    draw = random.Random(5)
+    sets = [frozenset()] * 2
+    for _ in range(25):
+        start = frozenset(draw.sample(range(2000), draw.choice([1, 4, 10, 11, 40]))) | {7}
+        sets.append(start)
+        for edits in (0, 1, 2, 5):
+            sets.append(start - set(draw.sample(sorted(start), min(len(start), edits))) | set(draw.sample(range(2000), edits // 2)))
+    prints = spark.createDataFrame([(i, spotsigs.fingerprint(s)) for i, s in enumerate(sets)], "doc_id long, fingerprint string")
+    first = {}
+    for i, s in enumerate(sets):
+        first.setdefault(s, i)
+    asked = {s for i, s in enumerate(sets) if i % 3 == 0}
+    named = {s: min(i for i, t in enumerate(sets) if t == s and i % 3 == 0) for s in asked}
+    want = {(named[q], first[s]): (sets.count(s), spotsigs.likeness(q, s)) for q in asked for s in first if spotsigs.likeness(q, s) >= 0.8}
+    found = spotsigs.find_similar(prints.where("doc_id % 3 = 0"), prints).collect()
+    assert {(r.query_id, r.doc_id): (r.copies, r.likeness) for r in found} == want and len(found) == len(want)
