@@ -60,7 +60,8 @@ def is_falsy(v: Column) -> Column:
     t = vtype(v)
     return (
         v.isNull()
-        | t.isin("VOID", "ARRAY<VOID>", "OBJECT<>")
+        | t.isin("VOID", "OBJECT<>")
+        | ((t == "ARRAY<VOID>") & field(v, "$[0]").isNull())
         | ((t == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(False)))
         | (is_numeric_type(t) & (F.try_variant_get(v, "$", "double") == F.lit(0.0)))
         | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == F.lit("")))

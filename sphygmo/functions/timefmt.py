@@ -26,10 +26,6 @@ def floor_ts(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(w)) * F.lit(w))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_micros(ts) / F.lit(float(MICROS_PER_SECOND))
-
-
 def parse_iso_utc(text: Column) -> Column:
     """Parse ISO-8601 date-time text to a timestamp; NULL if it does not parse.
 

@@ -64,6 +64,7 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("en_crise", T.BooleanType()),
         T.StructField("demarre", T.BooleanType()),
         T.StructField("termine", T.BooleanType()),
+        T.StructField("change", T.BooleanType()),
         T.StructField("debut_us", T.LongType()),
         T.StructField("duree_us", T.LongType()),
     ]
@@ -179,8 +180,9 @@ def _replay(hold_us: int, needed: int):
             ]
         out = []
         for rid, t_us, x in zip(pdf["reading_id"], pdf["t_us"], pdf["extreme"]):
+            before = state
             state, flag, started, ended, ep = step(state, int(t_us), bool(x), hold_us, needed)
-            out.append((int(rid), key[0], int(t_us), int(state[1]), flag, started, ended, ep, state[3] if flag else None))
+            out.append((int(rid), key[0], int(t_us), int(state[1]), flag, started, ended, state != before, ep, state[3] if flag else None))
         res = pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
         return res.astype({"compteur": "int32", "debut_us": "Int64", "duree_us": "Int64"})
 
@@ -214,7 +216,8 @@ def detect(
     ``id_patient, en_crise, compteur_mesures_anormales, ts_debut_crise``
     (epoch seconds) and ``duree_crise_secondes``. Returns one row per reading
     with ``compteur``, ``en_crise``, ``demarre`` (a crisis starts here),
-    ``termine`` (a crisis ends here) and the episode start ``debut_us``.
+    ``termine`` (a crisis ends here), ``change`` (the detector's state differs
+    from the one before) and the episode start ``debut_us``.
     """
     hold = cfg.crisis_hold_seconds if hold_seconds is None else hold_seconds
     hold_us = int(round(hold * MICROS))
@@ -274,18 +277,19 @@ def episodes(detected: DataFrame) -> DataFrame:
     )
 
 
-def state_snapshots(detected: DataFrame) -> DataFrame:
-    """The detector state after every reading that changed it, in the saved
-    state layout (``sauvegarde_le`` is the reading's measurement time)."""
+def state_saves(detected: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """The detector's state after every reading that changed it, in the layout
+    that :func:`latest_live_states` reads, with the time each save expires."""
     c = F.col
-    changed = c("demarre") | c("termine") | (~c("en_crise"))
-    return detected.where(changed).select(
+    return detected.where("change").select(
+        "reading_id",
         "id_patient",
-        c("en_crise"),
+        "en_crise",
         c("compteur").alias("compteur_mesures_anormales"),
         F.when(c("en_crise"), c("debut_us") / F.lit(float(MICROS))).alias("ts_debut_crise"),
-        F.coalesce(c("duree_us") / F.lit(float(MICROS)), F.lit(DEFAULT.crisis_hold_seconds)).alias("duree_crise_secondes"),
+        F.coalesce(c("duree_us") / F.lit(float(MICROS)), F.lit(cfg.crisis_hold_seconds)).alias("duree_crise_secondes"),
         F.timestamp_micros("t_us").alias("sauvegarde_le"),
+        F.timestamp_micros(c("t_us") + F.lit(int(cfg.state_ttl_seconds * MICROS))).alias("expire_le"),
     )
 
 

@@ -53,11 +53,6 @@ def crisis_extension() -> Column:
     return _ext(CRISIS_EXTENSION_SUFFIX, boolean=F.lit(True))
 
 
-def practitioner_display(name: Column) -> Column:
-    """Display name of the performer: the name as typed, or its id."""
-    return name
-
-
 def observation_rows(readings: DataFrame, patients: DataFrame, practitioners: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """One row per distinct reading with ``refuse`` (implausible pressures)
     and ``observation``, the FHIR Observation struct (NULL when refused).
@@ -90,7 +85,7 @@ def observation_rows(readings: DataFrame, patients: DataFrame, practitioners: Da
         F.array(
             F.struct(
                 F.concat(F.lit("Practitioner/"), c("id_praticien")).alias("reference"),
-                practitioner_display(c("_prac_name")).alias("display"),
+                c("_prac_name").alias("display"),
             )
         ).alias("performer"),
         iso_utc_text(c("mesure_le")).alias("effectiveDateTime"),

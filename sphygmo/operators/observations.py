@@ -52,15 +52,14 @@ def decode(df: DataFrame, value: str = "value") -> DataFrame:
     and non-object JSON fail.
     """
     text = utf8_text(F.col(value))
-    wrapped = F.try_parse_json(F.concat(F.lit(_WRAP_OPEN), text, F.lit(_WRAP_CLOSE)))
+    parsed = df.withColumn("_text", text).withColumn(
+        "_wrapped", J.fence(F.try_parse_json(F.concat(F.lit(_WRAP_OPEN), "_text", F.lit(_WRAP_CLOSE))))
+    )
+    wrapped = F.col("_wrapped")
     single = (F.try_variant_get(wrapped, "$[1]", "bigint") == _END) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    is_obj_text = text.rlike(r"^[ \t\n\r]*\{")
+    is_obj_text = F.col("_text").rlike(r"^[ \t\n\r]*\{")
     doc = J.fence(F.when(single & is_obj_text, F.try_variant_get(wrapped, "$[0]", "variant")))
-    return (
-        df.withColumn("_text", text)
-        .withColumn("_doc", doc)
-        .withColumn("decoded", F.col("_doc").isNotNull())
-    )
+    return parsed.withColumn("_doc", doc).withColumn("decoded", F.col("_doc").isNotNull()).drop("_wrapped")
 
 
 def _first_code(e: Column) -> Column:
@@ -182,11 +181,9 @@ def extract(df: DataFrame, doc: str = "_doc") -> DataFrame:
 
 
 def _falsy_scalar(v: Column, t: Column) -> Column:
-    """Falsy booleans, zero numbers and empty lists/objects, given the type."""
-    return (
-        ((t == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(False)))
-        | (J.is_numeric_type(t) & (F.try_variant_get(v, "$", "double") == F.lit(0.0)))
-        | ((t == "ARRAY<VOID>") | (t == "OBJECT<>"))
+    """False and zero, given the type."""
+    return ((t == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(False))) | (
+        J.is_numeric_type(t) & (F.try_variant_get(v, "$", "double") == F.lit(0.0))
     )
 
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sphygmo.config import PATIENT_IDENTIFIER_SYSTEM, PRACTITIONER_IDENTIFIER_SYSTEM
-from sphygmo.functions.clinical import age_group, clamp
+from sphygmo.config import DEFAULT, PATIENT_IDENTIFIER_SYSTEM, PRACTITIONER_IDENTIFIER_SYSTEM, Settings
+from sphygmo.functions.clinical import age_group, circadian_offset, clamp, stress_base
+from sphygmo.functions.timefmt import utc_hour_fraction
+from sphygmo.operators.devices import implausible, unique_readings
 
 # Python-compatible white space: Unicode white space plus the four ASCII
 # separators, as used by str.split().
@@ -119,3 +121,35 @@ def practitioner_json(res: DataFrame) -> Column:
         F.array(F.struct(c("name_use").alias("use"), c("family"), c("given"), c("prefix"))).alias("name"),
     )
     return F.to_json(doc, {"ignoreNullFields": "false"})
+
+
+def renewed_profiles(patients: DataFrame, readings: DataFrame, cfg: Settings = DEFAULT, min_readings: int = 10) -> DataFrame:
+    """Usual pressures of every patient from plausible readings, without the
+    effects of stress and time of day: ``n_lectures``, means, standard
+    deviations and their correlation.
+
+    The time-of-day effect depends on the patient's age group. Both of its
+    forms are aggregated, so readings are summed before they meet the registry.
+    Patients with fewer than ``min_readings`` keep the registry's values and
+    get the usual correlation, as do those whose pressures never vary.
+    """
+    c = F.col
+    usual_correlation = F.lit(0.6)
+    known = c("mesure_le").isNotNull() & c("systolique").isNotNull() & c("diastolique").isNotNull() & c("id_patient").isNotNull()
+    plausible = unique_readings(readings.where(known & ~implausible(c("systolique"), c("diastolique"), cfg)))
+    stress = stress_base(F.coalesce("niveau_stress", F.lit(5)), cfg)
+
+    def summary(group: str) -> Column:
+        sys_shift, dia_shift = circadian_offset(utc_hour_fraction(c("mesure_le")), F.lit(group))
+        s = c("systolique") - stress - sys_shift
+        d = c("diastolique") - 0.45 * stress - dia_shift
+        parts = {"moyenne_sys": F.avg(s), "moyenne_dia": F.avg(d), "ecart_type_sys": F.stddev(s), "ecart_type_dia": F.stddev(d), "r": F.corr(s, d)}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    sums = plausible.groupBy("id_patient").agg(F.count("*").alias("n"), summary("jeune").alias("young"), summary("adulte").alias("older"))
+    met = patients.join(sums, "id_patient", "left").withColumn("new", F.when(age_group(c("age")) == "jeune", c("young")).otherwise(c("older")))
+    enough = F.coalesce(c("n") >= min_readings, F.lit(False))
+    usual = [F.when(enough, c("new")[name]).otherwise(c(name)).alias(name) for name in ("moyenne_sys", "moyenne_dia", "ecart_type_sys", "ecart_type_dia")]
+    varied = enough & (c("new.ecart_type_sys") > 0) & (c("new.ecart_type_dia") > 0)
+    correlation = F.when(varied, c("new.r")).otherwise(usual_correlation).alias("correlation")
+    return met.select("id_patient", F.coalesce("n", F.lit(0)).cast("long").alias("n_lectures"), *usual, correlation)

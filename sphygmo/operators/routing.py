@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sphygmo.config import DEFAULT, Settings
 from sphygmo.functions.clinical import is_alert_level
 from sphygmo.functions.text import last_segment, utf8_text
 from sphygmo.functions.timefmt import utc_date
-from sphygmo.operators.enrichment import lecture_pa, nom_patient
+from sphygmo.operators.enrichment import enriched_record, lecture_pa, nom_patient
 
 ALERT_COLUMNS = [
     "partition",
@@ -120,16 +121,95 @@ def practitioner_id(reference: Column) -> Column:
     return F.when(reference.isNotNull(), last_segment(reference))
 
 
-def keyed_json(df: DataFrame, topic: str, key: Column, value_struct: Column) -> DataFrame:
-    """Broker record form: ``topic``, UTF-8 ``key`` bytes and a JSON ``value``
-    with null fields written out."""
-    return df.select(
-        F.lit(topic).alias("topic"),
-        key.cast("binary").alias("key"),
-        F.to_json(value_struct, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+def outcome_rows(rows: DataFrame) -> DataFrame:
+    """Destination and alert flag of every delivery."""
+    c = F.col
+    accepted = c("motif").isNull()
+    return rows.select(
+        "partition",
+        "offset",
+        "timestamp",
+        "obs_id",
+        F.when(accepted, c("id_patient")).alias("id_patient"),
+        destination(c("motif"), c("categorie")).alias("destination"),
+        (accepted & (c("categorie") != "NORMALE") & is_alert_level(c("niveau_alerte"))).alias("alerted"),
+        "motif",
+    )
+
+
+def feed_rows(trended: DataFrame) -> DataFrame:
+    """The enriched record of every valid reading as JSON, with its routing key."""
+    return trended.select(
+        "partition",
+        "offset",
+        "timestamp",
+        "obs_id",
+        "id_patient",
+        routing_key(F.col("id_patient"), F.col("obs_id")).alias("routing_key"),
+        F.to_json(enriched_record(trended), {"ignoreNullFields": "false"}).alias("value"),
     )
 
 
+def consumer_outputs(every: DataFrame, trended: DataFrame) -> dict[str, DataFrame]:
+    """All that the consumer writes, from every delivery and the valid ones with their trend."""
+    return {
+        "outcomes": outcome_rows(every),
+        "validated_feed": feed_rows(trended),
+        "alerts": alerts(trended, extra=["obs_id"]),
+        "dead_letters": dead_letter_rows(every.withColumn("topic_original", F.col("topic"))),
+        "archive": archive_rows(trended),
+        "anomalies": anomaly_rows(trended),
+    }
+
+
+def _as_json(rows: DataFrame, columns: list[str]) -> Column:
+    return F.to_json(F.struct(*[rows[name] for name in columns]), {"ignoreNullFields": "false"})
+
+
+def broker_records(outputs: dict[str, DataFrame], cfg: Settings = DEFAULT) -> DataFrame:
+    """Keyed JSON records for the validated, alert and dead-letter topics:
+    ``sujet, cle, value, partition, offset, ts``. Original bytes of dead
+    letters are sent in base64."""
+    c = F.col
+    feed, raised = outputs["validated_feed"], outputs["alerts"]
+    dead = outputs["dead_letters"].withColumn("valeur_brute", F.base64("valeur_brute"))
+    source = ["partition", "offset"]
+    rejected = ["raison", "topic_original", *source, "cle", "valeur", "ts_echec", "valeur_brute"]
+    sent = [
+        feed.select(F.lit(cfg.validated_topic).alias("sujet"), c("routing_key").alias("cle"), "value", *source, c("timestamp").alias("ts")),
+        raised.select(
+            F.lit(cfg.alert_topic).alias("sujet"),
+            routing_key(c("id_patient"), c("obs_id")).alias("cle"),
+            _as_json(raised, ALERT_COLUMNS[2:]).alias("value"),
+            *source,
+            "ts",
+        ),
+        dead.select(
+            F.lit(cfg.dead_letter_topic).alias("sujet"), F.lit("dlq").alias("cle"), _as_json(dead, rejected).alias("value"), *source, c("ts_echec").alias("ts")
+        ),
+    ]
+    return sent[0].unionByName(sent[1]).unionByName(sent[2])
+
+
+def metric_records(metrics: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Metrics snapshots as records of the metrics topic, keyed by consumer group."""
+    return metrics.select(
+        F.lit(cfg.metrics_topic).alias("sujet"),
+        F.col("id_groupe").alias("cle"),
+        _as_json(metrics, metrics.columns).alias("value"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        "ts",
+    )
+
+
+def publish(records: DataFrame, fmt: str = "kafka", **options: str) -> None:
+    """Append keyed records to a broker, or to files with another format."""
+    c = F.col
+    sent = records.select(c("sujet").alias("topic"), c("cle").cast("binary").alias("key"), c("value").cast("binary").alias("value"))
+    sent.write.format(fmt).mode("append").options(**options).save()
+
+
 def newest_first(df: DataFrame, n: int) -> DataFrame:
     """The ``n`` newest rows by (ts, partition, offset) with their 1-based rank."""
     top = df.orderBy(F.col("ts").desc(), F.col("partition").desc(), F.col("offset").desc()).limit(n)

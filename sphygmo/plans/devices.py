@@ -15,6 +15,7 @@ from sphygmo.operators import crisis as C
 from sphygmo.operators import devices as D
 from sphygmo.operators import registry as G
 from sphygmo.operators.aggregates import running_totals, throughput
+from sphygmo.session import cut_lineage, fresh_path
 from sphygmo.sources import tables
 
 
@@ -76,6 +77,17 @@ def crisis_episode_stats(spark, base_dir, cfg: Settings = DEFAULT, hold_seconds:
     )
 
 
+def crisis_state_saves(spark, base_dir, cfg: Settings = DEFAULT, hold_seconds: float | None = None, root: str | None = None):
+    """Save each patient's detector state after every change.
+
+    The saves are written as the ``crisis_states`` table under ``root`` (a new
+    folder in the work area when not given), where :func:`restore_crisis_state`
+    finds them."""
+    path = tables.table_path(root or fresh_path(spark, "crisis-states"), "crisis_states")
+    C.state_saves(_detected(spark, base_dir, cfg, hold_seconds), cfg).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def crisis_metrics(spark, base_dir, cfg: Settings = DEFAULT, tick_seconds: int = 10):
     d = _detected(spark, base_dir, cfg).withColumn("mesure_le", F.timestamp_micros("t_us"))
     tick_end = floor_ts(F.col("mesure_le"), tick_seconds) + F.make_interval(secs=F.lit(tick_seconds))
@@ -127,6 +139,18 @@ def derive_profiles(spark, base_dir, cfg: Settings = DEFAULT):
     return G.derived_profile(tables.patients(spark, base_dir))
 
 
+def refresh_patient_profiles(spark, base_dir, cfg: Settings = DEFAULT, min_readings: int = 10):
+    """Each patient's usual pressures, spreads and correlation, renewed from
+    their readings; patients with fewer than ``min_readings`` keep the old
+    values. The renewed registry is written to the work area."""
+    registry = tables.patients(spark, base_dir)
+    renewed = cut_lineage(G.renewed_profiles(registry, tables.device_readings(spark, base_dir), cfg, min_readings))
+    usual = ["moyenne_sys", "moyenne_dia", "ecart_type_sys", "ecart_type_dia"]
+    table = registry.drop(*usual).join(renewed.select("id_patient", *usual), "id_patient").select(registry.columns)
+    table.write.parquet(tables.table_path(fresh_path(spark, "registry"), "patients"))
+    return renewed
+
+
 def encode_patients(spark, base_dir, cfg: Settings = DEFAULT):
     return G.patient_resources(tables.patients(spark, base_dir))
 

@@ -7,6 +7,8 @@ Ordered per-patient work goes through the chunked sequence operator.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from sphygmo.operators import routing as R
 from sphygmo.operators.aggregates import running_totals, throughput
 from sphygmo.operators.enrichment import ENRICHED_COLUMNS, enriched_record, sequenced, with_trend
 from sphygmo.operators.sequence import CHUNK, last_n_per_key, with_previous
+from sphygmo.session import cut_lineage, fresh_path
 from sphygmo.sources import tables
 
 VALIDATION_MOTIFS = ("type_ressource", "id_manquant", "composants_manquants", "hors_plage", "ecart_insuffisant")
@@ -259,15 +262,7 @@ def enriched_observations(spark, base_dir, cfg: Settings = DEFAULT):
 
 
 def validated_feed(spark, base_dir, cfg: Settings = DEFAULT):
-    e = _enriched_input(spark, base_dir, cfg)
-    return e.select(
-        "partition",
-        "offset",
-        "obs_id",
-        "id_patient",
-        R.routing_key(F.col("id_patient"), F.col("obs_id")).alias("routing_key"),
-        F.to_json(enriched_record(e), {"ignoreNullFields": "false"}).alias("value"),
-    )
+    return R.feed_rows(_enriched_input(spark, base_dir, cfg)).drop("timestamp")
 
 
 def bp_alerts(spark, base_dir, cfg: Settings = DEFAULT):
@@ -309,27 +304,25 @@ def routing_key_audit(spark, base_dir, cfg: Settings = DEFAULT):
 
 def outcomes(spark, base_dir, cfg: Settings = DEFAULT):
     """One row per delivery with its destination and alert flag."""
-    rows = deliveries(spark, base_dir, cfg, "timestamp", "obs_id", "id_patient", "categorie", "niveau_alerte")
-    return rows.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "obs_id",
-        F.when(F.col("motif").isNull(), F.col("id_patient")).alias("id_patient"),
-        R.destination(F.col("motif"), F.col("categorie")).alias("destination"),
-        (F.col("motif").isNull() & (F.col("categorie") != "NORMALE") & is_alert_level(F.col("niveau_alerte"))).alias("alerted"),
-        "motif",
-    )
+    return R.outcome_rows(deliveries(spark, base_dir, cfg, "timestamp", "obs_id", "id_patient", "categorie", "niveau_alerte"))
+
 
+def consumed(spark, base_dir, cfg: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Every delivery, and the valid ones with their trend. Documents are parsed
+    once, into a table in the work area that all outputs read."""
+    kept = [name for name in ENRICHED_INPUT if name != "_text"]
+    rows = parsed(spark, base_dir, cfg).select(*COORDS, "motif", "raison", "key", "value", *kept)
+    every = cut_lineage(O.unique_deliveries(rows)).withColumn("_text", utf8_text(F.col("value")))
+    return every, with_trend(every.where("motif is null").drop("key", "value", "raison"), cfg)
 
-def write_backfill_sinks(spark, base_dir, root: str, cfg: Settings = DEFAULT) -> None:
-    """Rebuild the consumer's file sinks from the whole landed table.
+
+def write_backfill_sinks(outputs: dict[str, DataFrame], root: str) -> None:
+    """Rebuild the consumer's file sinks from the outputs of a whole table.
 
     Dead letters and alerts are replaced; the archive (JSON lines) and the
     anomaly store are partitioned by day and only the replayed days are
     overwritten. A rerun leaves every table exactly as after one run.
     """
-    import os
 
     def save(df, name, fmt="parquet", by=()):
         w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
@@ -337,20 +330,25 @@ def write_backfill_sinks(spark, base_dir, root: str, cfg: Settings = DEFAULT) ->
             w = w.partitionBy(*by)
         w.save(os.path.join(root, name))
 
-    save(dead_letters(spark, base_dir, cfg), "dead_letters")
-    save(bp_alerts(spark, base_dir, cfg), "alerts")
-    save(normal_archive(spark, base_dir, cfg), "archive", fmt="json", by=("archive_day",))
-    save(anomaly_store_upsert(spark, base_dir, cfg), "anomaly_store", by=("store_day",))
+    save(outputs["dead_letters"], "dead_letters")
+    save(outputs["alerts"], "alerts")
+    save(outputs["archive"], "archive", fmt="json", by=("archive_day",))
+    save(R.last_write_wins(outputs["anomalies"], ["store_day", "obs_id"]), "anomaly_store", by=("store_day",))
 
 
 def observation_backfill(spark, base_dir, cfg: Settings = DEFAULT, sink_root: str | None = None):
     """Batch replay of the consumer: rebuilds the file sinks under
     ``sink_root`` (a new folder in the work area when not given) and returns
     the routing outcome of every delivery."""
-    from sphygmo.session import fresh_path
+    outputs = R.consumer_outputs(*consumed(spark, base_dir, cfg))
+    write_backfill_sinks(outputs, sink_root or fresh_path(spark, "backfill"))
+    return outputs["outcomes"].select("partition", "offset", "obs_id", "id_patient", "destination", "alerted")
+
 
-    write_backfill_sinks(spark, base_dir, sink_root or fresh_path(spark, "backfill"), cfg)
-    return outcomes(spark, base_dir, cfg).select("partition", "offset", "obs_id", "id_patient", "destination", "alerted")
+def consumer_messages(spark, base_dir, cfg: Settings = DEFAULT):
+    """Every record that the consumer sends: validated readings, alerts, dead letters and metrics."""
+    outputs = R.consumer_outputs(*consumed(spark, base_dir, cfg))
+    return R.broker_records(outputs, cfg).unionByName(R.metric_records(metrics(outputs["outcomes"], cfg), cfg))
 
 
 def volume_counts(spark, base_dir, cfg: Settings = DEFAULT):
@@ -358,7 +356,11 @@ def volume_counts(spark, base_dir, cfg: Settings = DEFAULT):
 
 
 def consumer_metrics(spark, base_dir, cfg: Settings = DEFAULT, group: str | None = None, tick_seconds: int = 5):
-    o = outcomes(spark, base_dir, cfg)
+    return metrics(outcomes(spark, base_dir, cfg), cfg, group, tick_seconds)
+
+
+def metrics(o: DataFrame, cfg: Settings = DEFAULT, group: str | None = None, tick_seconds: int = 5) -> DataFrame:
+    """Cumulative counters and throughput of the consumer at ticks of arrival time."""
     tick_end = floor_ts(F.col("timestamp"), tick_seconds) + F.make_interval(secs=F.lit(tick_seconds))
     per_tick = o.groupBy(tick_end.alias("ts")).agg(
         F.count(F.lit(1)).alias("n"),

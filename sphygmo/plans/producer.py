@@ -3,11 +3,17 @@ observation feed."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from sphygmo.config import DEFAULT, Settings
 from sphygmo.operators import crisis as C
 from sphygmo.operators import fhir_encode as E
+from sphygmo.operators import routing as R
+from sphygmo.operators.enrichment import nom_patient
+from sphygmo.plans import messages as M
+from sphygmo.session import cut_lineage, fresh_path
 from sphygmo.sources import tables
 
 
@@ -29,6 +35,10 @@ def encode_observations(spark, base_dir, cfg: Settings = DEFAULT):
 def tagged_observations(spark, base_dir, cfg: Settings = DEFAULT, hold_seconds: float | None = None):
     """Crisis-tagged observations keyed by patient, for readings the crisis
     detector processes; refused readings are reported, not sent."""
+    return _tagged(spark, base_dir, cfg, hold_seconds).drop("mesure_le")
+
+
+def _tagged(spark, base_dir, cfg, hold_seconds=None):
     readings = tables.device_readings(spark, base_dir)
     detected = C.detect(C.prepare(readings, cfg), cfg, hold_seconds).select("reading_id", "en_crise")
     obs = E.observation_rows(readings, tables.patients(spark, base_dir), tables.practitioners(spark, base_dir), cfg)
@@ -42,6 +52,7 @@ def tagged_observations(spark, base_dir, cfg: Settings = DEFAULT, hold_seconds:
         (sent & F.col("en_crise")).alias("crise_marquee"),
         F.when(sent, F.col("observation.id")).alias("obs_id"),
         F.when(sent, E.observation_json(tagged)).alias("value"),
+        "mesure_le",
     )
 
 
@@ -65,3 +76,50 @@ def producer_messages(spark, base_dir, cfg: Settings = DEFAULT):
         F.col("value").cast("binary").alias("value"), F.lit(1).alias("phase"),
     )
     return dims.unionByName(obs)
+
+
+def monitor_device_readings(spark, base_dir, cfg: Settings = DEFAULT):
+    """The whole monitoring chain: readings are encoded, sent in the order of
+    their measurement, and consumed like any other observations.
+
+    The records land in the work area with the reading's id as offset, next to
+    the resources published before them and the consumer's file sinks. Returns
+    where every reading went, with its category, alert level, trend and names.
+    """
+    from sphygmo.plans.devices import publish_dimensions
+
+    root = fresh_path(spark, "monitoring")
+    publish_dimensions(spark, base_dir, cfg).write.parquet(os.path.join(root, "dimensions"))
+    readings = cut_lineage(_tagged(spark, base_dir, cfg))
+    readings.where("envoye").select(
+        F.col("cle").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(cfg.observation_topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("reading_id").alias("offset"),
+        F.col("mesure_le").alias("timestamp"),
+    ).write.parquet(tables.table_path(root, "bp_messages"))
+
+    every, valid = M.consumed(spark, root, cfg)
+    outputs = R.consumer_outputs(every, valid)
+    M.write_backfill_sinks(outputs, root)
+    went = outputs["outcomes"].select(F.col("offset").alias("reading_id"), "destination")
+    seen = valid.select(
+        F.col("offset").alias("reading_id"),
+        "categorie",
+        "niveau_alerte",
+        F.col("indicateur_tendance").alias("tendance"),
+        nom_patient(F.col("prenom"), F.col("nom")).alias("nom_patient"),
+        F.col("executant_display").alias("nom_praticien"),
+    )
+    return readings.join(went, "reading_id", "left").join(seen, "reading_id", "left").select(
+        "reading_id",
+        F.col("cle").alias("id_patient"),
+        F.coalesce("destination", F.lit("refused")).alias("destination"),
+        "crise_marquee",
+        "categorie",
+        "niveau_alerte",
+        "tendance",
+        "nom_patient",
+        "nom_praticien",
+    )

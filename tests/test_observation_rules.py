@@ -120,3 +120,19 @@ def test_null_stays_null_in_clamp(spark):
 
     df = spark.createDataFrame([(None,), (300,), (10,)], "x int")
     assert [r[0] for r in df.select(clamp(F.col("x"), 70, 240)).collect()] == [None, 240, 70]
+
+
+def test_rare_shapes(spark):
+    """Payloads are made up for the test."""
+    listed_url = base_observation(extension=[{"url": [], "valueInteger": 3}])
+    false_url = base_observation(extension=[{"url": False, "valueInteger": 3}])
+    repeated_key = json_bytes(base_observation())[:-1] + b', "status": "final", "status": "amended"}'
+    values = [
+        listed_url, false_url, base_observation(id=[None]), base_observation(id=[]), base_observation(id={}),
+        base_observation(sys="128d"), base_observation(sys="0x1p7"), repeated_key, json_bytes(base_observation()) + b",0] junk",
+    ]
+    rows = parse(spark, values)
+    assert [r.motif for r in rows] == [
+        "enrichissement", None, None, "id_manquant", "id_manquant", "composants_manquants", "composants_manquants", None, "decodage",
+    ]
+    assert rows[7].statut == "amended"
