@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sphygmo.functions.clinical import clamp, is_alert_level
+from sphygmo.operators.observations import ARRIVAL_ORDER
+from sphygmo.operators.sequence import with_previous
+from sphygmo.session import cut_lineage
 
 FEATURES = ["sys_adj", "dia_adj", "pression_pulsee", "pression_moyenne", "niveau_stress", "age", "imc", "delta_sys", "tendance"]
 
@@ -41,12 +44,15 @@ def features(trended: DataFrame) -> DataFrame:
 
 def patient_split(features_df: DataFrame, every: int = 5) -> DataFrame:
     """Mark test rows: distinct patients sorted in binary order, those at
-    positions 0, every, 2*every... form the test set. Positions come from a
-    distributed sort (partition sizes, then offsets), not from one task."""
-    spark = features_df.sparkSession
-    ids = features_df.select("id_patient").distinct().orderBy("id_patient")
-    indexed = ids.rdd.map(lambda r: r[0]).zipWithIndex().map(lambda p: (p[0], p[1] % every == 0))
-    marks = spark.createDataFrame(indexed, "id_patient string, is_test boolean")
+    positions 0, every, 2*every... form the test set. Patients are sorted over
+    all tasks; a position is that within its partition plus the sizes of the
+    partitions before."""
+    row_bits = 33  # of monotonically_increasing_id; the partition stands above them
+    ids = features_df.select("id_patient").distinct().orderBy("id_patient").withColumn("_id", F.monotonically_increasing_id())
+    placed = cut_lineage(ids).select("id_patient", F.shiftright("_id", row_bits).alias("_part"), (F.col("_id") % (1 << row_bits)).alias("_row"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    marks = placed.join(starts, "_part").select("id_patient", ((F.col("_start") + F.col("_row")) % every == 0).alias("is_test"))
     return features_df.join(marks, "id_patient")
 
 
@@ -72,3 +78,50 @@ def evaluate(scored: DataFrame) -> tuple[float, float]:
     acc = scored.select(F.avg((F.col("ml_prediction") == F.col("label")).cast("double"))).first()[0]
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(scored)
     return float(acc), float(auc)
+
+
+FORECAST_FEATURES = ["sys_adj", "dia_adj", "niveau_stress", "age", "imc", "sys_recent", "dia_recent", "critical_recent"]
+#: Readings before the present one that a forecast looks at.
+RECENT = 10
+
+
+def forecast_features(sequenced: DataFrame) -> DataFrame:
+    """What is known at each valid reading about the patient's next one: the
+    present reading, and means over it and up to ``RECENT`` before. The reading's
+    own outcome is ``critical``. ``sequenced`` is clustered by patient and time chunk."""
+    c = F.col
+    critical = (c("niveau_alerte") == "CRITIQUE").cast("double")
+    now = F.struct(c("pression_systolique_ajustee").alias("s"), c("pression_diastolique_ajustee").alias("d"), critical.alias("critical"))
+    seen = with_previous(sequenced.withColumn("_now", now), "id_patient", ARRIVAL_ORDER, "_now", RECENT, "_past")
+    seen = seen.withColumn("_all", F.concat("_past", F.array("_now")))
+
+    def mean(part: str):
+        return F.aggregate("_all", F.lit(0.0), lambda total, x: total + x[part]) / F.size("_all")
+
+    return seen.select(
+        *(name for name in sequenced.columns if name not in ("niveau_stress", "age", "imc")),
+        c("_now.s").alias("sys_adj"),
+        c("_now.d").alias("dia_adj"),
+        clamp(c("niveau_stress"), 1, 10).cast("double").alias("niveau_stress"),
+        c("age").cast("double").alias("age"),
+        c("imc").alias("imc"),
+        mean("s").alias("sys_recent"),
+        mean("d").alias("dia_recent"),
+        mean("critical").alias("critical_recent"),
+        c("_now.critical").alias("critical"),
+    )
+
+
+def fit_forecast(known: DataFrame) -> PipelineModel:
+    """Fit the chance that a patient's next reading is critical.
+
+    Each reading is the outcome of the one before it. Two faint rows, one for
+    each outcome, keep the fit defined when ``known`` holds one outcome or none.
+    """
+    packed = known.withColumn("_known", F.struct(*FORECAST_FEATURES))
+    pairs = with_previous(packed, "id_patient", ARRIVAL_ORDER, "_known", 1, "_before").where(F.size("_before") == 1)
+    learned = pairs.select("_before", "critical").select(F.col("_before")[0].alias("_b"), F.col("critical").alias("label"), F.lit(1.0).alias("weight")).select("_b.*", "label", "weight")
+    faint = known.sparkSession.createDataFrame([(*[0.0] * len(FORECAST_FEATURES), label, 1e-6) for label in (0.0, 1.0)], learned.schema)
+    assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
+    chance = LogisticRegression(labelCol="label", weightCol="weight", featuresCol="features", regParam=1e-4)
+    return Pipeline(stages=[assembler, chance]).fit(learned.unionByName(faint))

@@ -6,14 +6,15 @@ import hashlib
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sphygmo.config import DEFAULT, Settings
 from sphygmo.operators import approx as A
 from sphygmo.operators import ml as ML
-from sphygmo.operators.enrichment import with_trend
+from sphygmo.operators.enrichment import sequenced, with_trend
 from sphygmo.plans import messages as M
-from sphygmo.session import work_root
+from sphygmo.session import cut_lineage, fresh_path, work_root
 
 ML_INPUT = [
     "timestamp",
@@ -40,7 +41,7 @@ def model_path(spark, base_dir: str) -> str:
 
 
 def _train(spark, base_dir, cfg, path):
-    feats = ML.patient_split(ml_features(spark, base_dir, cfg))
+    feats = cut_lineage(ML.patient_split(ml_features(spark, base_dir, cfg)))
     train = feats.where(~F.col("is_test"))
     test = feats.where(F.col("is_test"))
     model = ML.fit(train)
@@ -73,6 +74,23 @@ def ml_score_readings(spark, base_dir, cfg: Settings = DEFAULT, path: str | None
     return scored.select("partition", "offset", "ml_prediction", "ml_proba")
 
 
+def critical_reading_forecast(spark, base_dir, cfg: Settings = DEFAULT, path: str | None = None):
+    """After each valid reading, the chance that the patient's next one is critical.
+
+    The model learns from patients outside the test split and is saved under
+    ``path`` (in the work area when not given); forecasts come from the saved copy.
+    """
+    rows = M.parsed(spark, base_dir, cfg).select(*M.COORDS, "motif", *ML_INPUT)
+    valid = sequenced(rows, cfg).where(F.col("motif").isNull()).drop("motif")
+    known = cut_lineage(ML.patient_split(cut_lineage(ML.forecast_features(valid))))
+    path = path or fresh_path(spark, "forecast")
+    ML.fit_forecast(known.where(~F.col("is_test"))).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(known)
+    return scored.select(
+        "partition", "offset", "id_patient", F.when(F.col("is_test"), "test").otherwise("train").alias("jeu"), vector_to_array("probability")[1].alias("ml_proba")
+    )
+
+
 # --- approximate aggregates ---------------------------------------------------------
 
 
