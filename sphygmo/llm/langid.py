@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: Bytes encoded at once; short pieces keep the dictionary decisive in long texts.
 PIECE = 16384
-#: The lowest level that weighs several matches, which related languages need.
-LEVEL = 6
+#: Goes before each piece; zstandard would store short ones as they are, at the same size in every language.
+LEAD = b" " * 64
 
 
 def _words_only(text: str) -> str:
@@ -64,17 +64,19 @@ def language_of(text: Column, samples: dict[str, bytes], min_score: float = 0.5)
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Optimal parsing with matches from three bytes on tells short texts apart.
+        search = zstandard.ZstdCompressionParameters.from_level(6, strategy=zstandard.STRATEGY_BTOPT, min_match=3, write_content_size=False)
         encoders = {}
         for lang in sorted(samples):
             content = zstandard.ZstdCompressionDict(samples[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=LEVEL)
-            encoders[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False)
+            content.precompute_compress(compression_params=search)
+            encoders[lang] = zstandard.ZstdCompressor(compression_params=search, dict_data=content)
 
         def one(text: str | None) -> tuple[str, float]:
             if not encoders or not text or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0
             data = _words_only(text).encode()
-            pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)]
+            pieces = [LEAD + data[i : i + PIECE] for i in range(0, len(data), PIECE)]
             sizes = {lang: sum(len(e.compress(p)) for p in pieces) for lang, e in encoders.items()}
             best = min(sizes, key=sizes.__getitem__)
             return best, 1 / sum(math.exp2(max(-1000, sizes[best] - size)) for size in sizes.values())

@@ -15,6 +15,15 @@ def test_held_out_accuracy(spark, sf01):
     assert found.count() == docs.count()
 
 
+def test_short_texts_are_told_apart(spark, sf01):
+    """A line of a few words is no larger than its own letters, yet has a language."""
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).where("lang is not null")
+    lines = docs.select("doc_id", "lang", F.regexp_extract("text", r"^(?:[^\s.]+ ){4}[^\s.]+", 0).alias("text")).where("text != ''")
+    found = identify_languages(lines, language_samples(docs)).join(docs.select("doc_id", "lang"), "doc_id")
+    total, right, accepted = found.agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred")), F.count_if("accepted")).first()
+    assert total > 200 and right / total > 0.9 and accepted / total > 0.9
+
+
 def test_odd_rows(spark):
     rows = [(i, text, lang, 1) for i, (text, lang) in enumerate([("the cat and the dog of the house", "en"), ("der Hund und die Katze mit dem Haus", "de")] * 20)]
     schema = "doc_id long, text string, lang string, score int"
