@@ -33,7 +33,10 @@ def trend_label(x: Column, prev: Column, cfg: Settings = DEFAULT) -> Column:
 
 def sequenced(df: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Cluster valid readings by (patient, time chunk) and drop exact copies
-    of broker records in the same exchange."""
+    of broker records in the same exchange. Where there is a ``motif`` column,
+    rejected deliveries are dropped before it."""
+    if "motif" in df.columns:
+        df = df.where(F.col("motif").isNull()).drop("motif")
     return cluster(df, "id_patient", "timestamp", cfg.sequence_chunk_seconds, dedupe=DELIVERY_KEY)
 
 
@@ -42,13 +45,10 @@ def with_trend(df: DataFrame, cfg: Settings = DEFAULT, keep_previous: bool = Fal
 
     ``df`` holds deliveries with ``id_patient``, ``pression_systolique`` and
     the broker coordinates; when it has a ``motif`` column, rejected
-    deliveries are removed after copies collapse (so the filter stays above
-    the parse). Readings are ordered by arrival (timestamp, partition,
+    deliveries are removed. Readings are ordered by arrival (timestamp, partition,
     offset) per patient; exact copies count once.
     """
     seq = sequenced(df, cfg)
-    if "motif" in df.columns:
-        seq = seq.where(F.col("motif").isNull()).drop("motif")
     prev = with_previous(seq, "id_patient", ARRIVAL_ORDER, "pression_systolique", cfg.trend_window, "_prev")
     out = prev.withColumn("indicateur_tendance", trend_label(F.col("pression_systolique"), F.col("_prev"), cfg))
     out = out.drop(CHUNK)

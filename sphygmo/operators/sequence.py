@@ -23,16 +23,26 @@ CHUNK = "_chunk"
 
 def with_chunk(df: DataFrame, ts: str, chunk_seconds: int) -> DataFrame:
     width = chunk_seconds * MICROS_PER_SECOND
-    return df.withColumn(CHUNK, F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
+    return df.withColumn(CHUNK, F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.lit(width)), F.lit(0)))
 
 
 def cluster(df: DataFrame, key: str, ts: str, chunk_seconds: int, dedupe: Sequence[str] | None = None) -> DataFrame:
     """Hash-partition rows by ``(key, chunk)``; optionally drop exact copies
-    identified by ``dedupe`` columns in the same exchange."""
-    out = with_chunk(df, ts, chunk_seconds).repartition(key, CHUNK)
+    identified by ``dedupe`` columns in the same exchange. A null key counts as
+    the empty one.
+
+    The operators below read the result twice, with different columns. The
+    other columns travel as one struct, and keys are never null, so that no
+    pruning or null filter tells the two exchanges apart: Spark then runs one,
+    and what comes before it (parsing documents) happens once.
+    """
+    ids = [key, CHUNK, *(dedupe or [])]
+    keyed = with_chunk(df.withColumn(key, F.coalesce(F.col(key), F.lit(""))), ts, chunk_seconds)
+    rest = F.struct(*(c for c in df.columns if c not in ids)).alias("_rest")
+    out = keyed.select(*ids, rest).repartition(key, CHUNK)
     if dedupe:
-        out = out.dropDuplicates([key, CHUNK, *dedupe])
-    return out
+        out = out.groupBy(*ids).agg(F.first("_rest").alias("_rest"))
+    return out.select(*ids, "_rest.*")
 
 
 def _last_k(arr: Column, k: int) -> Column:

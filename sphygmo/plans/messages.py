@@ -194,7 +194,7 @@ def systolic_trend(spark, base_dir, cfg: Settings = DEFAULT):
 
 def _valid_sequenced(spark, base_dir, cfg, *cols):
     rows = parsed(spark, base_dir, cfg).select(*COORDS, "motif", "timestamp", "id_patient", *cols)
-    return sequenced(rows, cfg).where(F.col("motif").isNull())
+    return sequenced(rows, cfg)
 
 
 def extreme_reading_runs(spark, base_dir, cfg: Settings = DEFAULT):

@@ -81,7 +81,7 @@ def critical_reading_forecast(spark, base_dir, cfg: Settings = DEFAULT, path: st
     ``path`` (in the work area when not given); forecasts come from the saved copy.
     """
     rows = M.parsed(spark, base_dir, cfg).select(*M.COORDS, "motif", *ML_INPUT)
-    valid = sequenced(rows, cfg).where(F.col("motif").isNull()).drop("motif")
+    valid = sequenced(rows, cfg)
     known = cut_lineage(ML.patient_split(cut_lineage(ML.forecast_features(valid))))
     path = path or fresh_path(spark, "forecast")
     ML.fit_forecast(known.where(~F.col("is_test"))).write().overwrite().save(path)
