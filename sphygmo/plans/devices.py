@@ -98,7 +98,8 @@ def crisis_metrics(spark, base_dir, cfg: Settings = DEFAULT, tick_seconds: int =
         F.min("mesure_le").alias("first_ts"),
     )
     per_tick = per_tick.withColumn("_day", F.to_date(F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")))
-    cum = running_totals(per_tick, "ts", "_day", ["n", "st", "en"], first="first_ts")
+    # Totals read the ticks twice; stored, the detector runs once.
+    cum = running_totals(cut_lineage(per_tick), "ts", "_day", ["n", "st", "en"], first="first_ts")
     return cum.select(
         "ts",
         F.col("cum_n").alias("observations_envoyees"),
