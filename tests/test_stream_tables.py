@@ -27,6 +27,17 @@ def test_lagging_partition_loses_nothing(spark, folder_tables):
     assert len(streamed) == len(set(streamed)) and set(streamed) == set(landed)
 
 
+def test_files_with_interleaved_offsets_lose_nothing(spark, sf001, tmp_path):
+    """Part files hold offsets of every partition in turn, later ones first; the last file repeats some."""
+    path = str(tmp_path / "bp_messages.parquet")
+    rows = read_table(spark, sf001, "bp_messages")
+    for part in ("offset % 3 = 2", "offset % 3 = 1", "offset % 3 = 0 or offset % 5 = 0"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(path)
+    streamed = streams.observation_consumer(spark, str(tmp_path)).select("partition", "offset").collect()
+    landed = rows.select("partition", "offset").distinct().collect()
+    assert len(streamed) == len(landed) and set(streamed) == set(landed)
+
+
 def test_timeseries_stream_equals_batch(spark, folder_tables):
     found = {(r.heure, r.id_patient): r for r in streams.pressure_timeseries_stream(spark, folder_tables).collect()}
     want = {(r.heure, r.id_patient): r for r in messages.pressure_timeseries(spark, folder_tables).collect()}
