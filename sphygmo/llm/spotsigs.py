@@ -1,8 +1,8 @@
 """SpotSigs fingerprints: chains of content words that follow common words.
 
 Common words occur throughout prose but hardly in menus or lists, so the chains
-that start at them mark a text by its own sentences. A fingerprint is the set
-of a text's chains; two texts are alike as far as their sets agree.
+that start at them mark a text by its own sentences. Where such words are rare,
+chains start at every word. A fingerprint is the set of a text's chains; two texts are alike as far as their sets agree.
 """
 
 from __future__ import annotations
@@ -29,19 +29,20 @@ COMMON = ANCHORS | frozenset(
     "al con del en las por se su un una y".split()
 )
 WORD = re.compile(r"[^\W_]+")
-#: Texts up to this many characters start a chain at every word.
-SHORT = 1000
-#: So do texts with fewer common words than one in this many.
-SPARSE = 25
+#: Words start a chain of their own if no anchor is among as many words from there on.
+REACH = 4
 
 
 def signatures(text: str | None) -> frozenset[int]:
-    """Hashes of the text's chains: an anchor and the two content words after it."""
-    words = WORD.findall((text or "").lower())
-    everywhere = len(text or "") <= SHORT or sum(map(ANCHORS.__contains__, words)) * SPARSE < len(words)
-    found, first, second = set(), "", ""
-    for word in reversed(words):
-        if everywhere or word in ANCHORS:
+    """Hashes of the text's chains: a starting word and the two content words after it.
+
+    Chains start at anchors, and at every word that has none near after it.
+    Only the words nearby decide, so an edit leaves all chains elsewhere as they are.
+    """
+    found, first, second, gap = set(), "", "", REACH
+    for word in reversed(WORD.findall((text or "").lower())):
+        gap = 0 if word in ANCHORS else gap + 1
+        if gap == 0 or gap >= REACH:
             found.add(f"{word} {first} {second}")
         if word not in COMMON:
             first, second = word, first

@@ -20,6 +20,19 @@ def test_chains():
     assert signatures(None) == signatures("") == frozenset()
 
 
+def test_small_edits_keep_most_chains():
+    """Whatever a text's length and share of common words, a few words more or less change few chains."""
+    draw = random.Random(3)
+    for anchors in (0, 1, 4, 20):
+        words = [f"word{draw.randrange(10_000)}" for _ in range(400)]
+        for at in draw.sample(range(400), anchors * 4):
+            words[at] = "the"
+        for size in range(20, 400):
+            longer, shorter = " ".join(words[: size + 1]), " ".join(words[:size])
+            assert spotsigs.likeness(signatures(longer), signatures(shorter)) > 0.5
+        assert spotsigs.likeness(signatures(" ".join(words)), signatures(" ".join([*words, *["the"] * 4]))) > 0.9
+
+
 def test_edits(spark):
     rows = [(i * 3 % 1000, f"text {i} é🙂 " * (i % 9)) for i in range(300)] + [(5000, None), (-4, "the end " * 40_000)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, edited string")
