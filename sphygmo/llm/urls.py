@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sphygmo.session import cut_lineage
+
 BLOCKED = "label=block"
 
 
@@ -29,22 +31,24 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.when(host == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(names, words)))
 
 
-def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(pages: DataFrame, labels: DataFrame, min_pages: int = 10, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations that go with blocked URLs: ``tokens``, ``confidence``.
 
     ``labels`` has ``page_id`` and ``blocked``; pages without a label don't
-    count. A rule needs ``min_support`` of the labelled URLs and
-    ``min_confidence``, and must beat the share of blocked URLs overall. The
-    support bounds how many rules there can be, whatever the size of the input.
+    count. A rule needs ``min_pages`` blocked URLs and ``min_confidence``, and
+    must beat the share of blocked URLs overall. The number is the same for
+    tables of any size, so a larger one can give more rules.
     """
     blocked = labels.groupBy("page_id").agg(F.max(F.col("blocked").cast("boolean")).alias("blocked")).where("blocked is not null")
     host, path = host_and_path(F.col("url"))
     known = pages.select("page_id", url_tokens(host, path).alias("tokens")).where(F.size("tokens") > 0).join(blocked, "page_id")
     verdict = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
     baskets = known.select(F.concat("tokens", verdict).alias("items"))
-    if baskets.isEmpty():
+    count = baskets.count()
+    if count < min_pages:
         return pages.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
-    rules = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    support = (min_pages - 0.5) / count  # FP-growth rounds the number of baskets up
+    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
     return rules.where((F.col("consequent")[0] == BLOCKED) & (F.col("lift") > 1)).select(F.col("antecedent").alias("tokens"), "confidence")
 
 
@@ -72,15 +76,18 @@ def judge_urls(pages: DataFrame, written: tuple[tuple[str, str], ...], mined: Da
     judged = parsed.withColumn("rule", rule).withColumn("said", verdict)
 
     # Equal hosts and paths are matched once, so a busy host costs no more than its distinct paths.
-    numbered = mined.select(F.xxhash64("tokens").alias("rule_id"), F.size("tokens").alias("needed"), "confidence", "tokens")
-    index = numbered.select("rule_id", "needed", "confidence", F.explode("tokens").alias("token"))
+    # A rule is looked up by the one of its tokens that the fewest rules have, then compared in full.
+    rules = cut_lineage(mined.select(F.col("tokens").alias("needed"), "confidence"))
+    listed = rules.select("needed", "confidence", F.explode("needed").alias("token"))
+    uses = listed.groupBy("token").agg(F.count("*").alias("uses"))
+    rarest = F.min(F.struct("uses", "token"))["token"].alias("token")
+    index = listed.join(uses, "token").groupBy("needed", "confidence").agg(rarest)
     open_urls = judged.where("rule is null and host != ''").select("host", "path").distinct()
     matched = (
-        open_urls.select("host", "path", F.explode(url_tokens(F.col("host"), F.col("path"))).alias("token"))
-        .join(F.broadcast(index), "token")
-        .groupBy("host", "path", "rule_id", "needed", "confidence")
-        .count()
-        .where("count = needed")
+        open_urls.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
+        .withColumn("token", F.explode("tokens"))
+        .join(index, "token")
+        .where(F.size(F.array_except("needed", "tokens")) == 0)
         .groupBy("host", "path")
         .agg(F.max("confidence").alias("confidence"))
     )
