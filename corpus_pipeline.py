@@ -22,18 +22,27 @@ def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=3, bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may be null or shared by different texts, so rows are told apart by a number of their own.
+    """
+    path = fresh_path(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), shingle=3, bits=3)
+    named = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = named.groupBy("component_id").agg(F.min_by("row_number", by_id).alias("row_number"))
+    return rows.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace secrets in texts; ``n_chars`` follows the new length."""
-    found = secrets.spans_by_document(docs, cut_lineage(secrets.scan_new(docs))).where(F.size("spans") > 0)
-    spans = found.groupBy("doc_id").agg(F.first("spans").alias("found_spans"))
-    text = F.when(F.col("found_spans").isNotNull(), secrets.redact(F.col("text"), F.col("found_spans"))).otherwise(F.col("text"))
-    changed = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    ledger = cut_lineage(secrets.scan_new(docs))
+    # Whole rows stand in for their ids, which may be null or shared.
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    found = secrets.spans_by_document(rows, ledger).select("doc_id.*", "spans")
+    changed = found.withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -41,20 +50,26 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     """Repeat or leave out documents as the mix takes them; the last one of a budget is cut to its first words."""
     quality = quality_weights(spark.read.parquet(os.path.join(base_dir, "labels.parquet")))
     part = F.col("taken") - F.col("epochs") * F.col("size")
-    taken = mixing.mix_sources(docs, quality).where("taken > 0").select("doc_id", F.struct("epochs", part.alias("part")).alias("mix"))
-    once = taken.groupBy("doc_id").agg(F.max("mix").alias("mix"))
+    # Ids may be null or shared by different texts, so a digest of the text goes with them.
+    keyed = docs.withColumn("key", F.concat_ws(":", "doc_id", F.sha2("text", 256)))
+    weights = keyed.select("doc_id", "key").join(quality, "doc_id").select(F.col("key").alias("doc_id"), "weight")
+    sizes = mixing.mix_sources(keyed.select(F.col("key").alias("doc_id"), "text", "source"), weights)
+    taken = sizes.where("taken > 0").select(F.col("doc_id").alias("key"), F.struct("epochs", part.alias("part")).alias("mix"))
+    once = taken.groupBy("key").agg(F.max("mix").alias("mix"))
     whole = F.array_repeat(F.lit(0).cast("long"), F.col("mix.epochs"))
     copies = F.concat(whole, F.when(F.col("mix.part") > 0, F.array("mix.part")).otherwise(F.array().cast("array<long>")))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     text = F.when(F.col("words") > 0, F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")).otherwise(F.col("text"))
-    mixed = docs.join(once, "doc_id").withColumn("words", F.explode(copies)).withColumn("text", text)
+    mixed = keyed.join(once, "key").withColumn("words", F.explode(copies)).withColumn("text", text)
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every text, with a checksum of the text that they decode to."""
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, rank_file()), rank_file())
-    return decoded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
+    # pandas holds a column of integers and nulls as floats, which would round large ids.
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    decoded = bpe.decode_documents(bpe.encode_documents(named, rank_file()), rank_file())
+    return decoded.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.expr("length(ids) div 4").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [

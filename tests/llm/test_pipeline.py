@@ -38,6 +38,23 @@ def test_stages_one_by_one(spark, sf01):
         assert stage(spark, docs.limit(0), sf01).count() == 0
 
 
+def test_null_and_shared_ids(spark, sf01):
+    """Made-up documents, with an invented password, some without an id and some that share one."""
+    texts = [f"the {w} of the old town is on the road and it had a {w} door near no. {n}" for n, w in enumerate(("house", "church", "school", "market"))]
+    secret = "the key to the house is password=abcdef123 and that is all there is"
+    rows = [(None, texts[0]), (None, texts[1]), (None, secret), (7, texts[2]), (7, texts[3]), (7, secret + " to say"), (8, texts[0])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCUMENTS)
+    single = pipeline.drop_near_copies(spark, docs, sf01)
+    kept = [(r.doc_id, r.text) for r in single.collect()]
+    assert len(kept) == len(set(kept)) and {r for r in kept if r[1] in texts} == {rows[1], rows[3], rows[4], rows[6]}
+    clean = [(r.doc_id, r.text) for r in pipeline.redact_secrets(spark, docs, sf01).collect()]
+    assert sorted(clean, key=str) == sorted(((i, t.replace("password=abcdef123", "[secret]")) for i, t in rows), key=str)
+    mixed = {(r.doc_id, r.text) for r in pipeline.mix_to_targets(spark, docs, sf01).collect()}
+    assert set(rows) <= mixed
+    large = docs.withColumn("doc_id", F.col("doc_id") + 2**60)
+    assert {r.doc_id for r in pipeline.encode_texts(spark, large, sf01).collect()} == {None, 2**60 + 7, 2**60 + 8}
+
+
 def test_whole_run(spark, sf01):
     found = pipeline.run(spark, sf01).collect()
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
