@@ -87,11 +87,28 @@ def test_stream_equals_arrival_order_replay(spark, sf01, tmp_path):
     assert got == want
 
 
-def devices_stream(spark, base, folder, root):
+def test_copies_count_once_however_late(spark, sf01, tmp_path):
+    """Each file spans a month; the second repeats the oldest readings of the first."""
+    rows = tables.device_readings(spark, sf01).where("systolique is not null and diastolique is not null and mesure_le is not null")
+    one = rows.where("id_patient is not null").limit(1)
+    first = one.selectExpr("explode(sequence(0, 30, 10)) as day", "*")
+    moved = first.selectExpr("*", "day + 1L as new_id", "recu_le + make_dt_interval(day) as new_time")
+    month = moved.drop("reading_id", "recu_le").withColumnsRenamed({"new_id": "reading_id", "new_time": "recu_le"}).select(rows.columns)
+    path = str(tmp_path / "readings")
+    month.coalesce(1).write.parquet(path)
+    month.where("reading_id < 20").coalesce(1).write.mode("append").parquet(path)
+    found = streams_rows(spark, sf01, path, str(tmp_path / "sink"))
+    assert sorted(r.reading_id for r in found) == [1, 11, 21, 31]
+
+
+def streams_rows(spark, base, folder, root):
     from sphygmo.plans import streams
 
-    df = streams.detect_crises_stream(spark, base, folder=folder, root=root)
-    return {r.reading_id: (r.compteur, r.en_crise) for r in df.collect()}
+    return streams.detect_crises_stream(spark, base, folder=folder, root=root).collect()
+
+
+def devices_stream(spark, base, folder, root):
+    return {r.reading_id: (r.compteur, r.en_crise) for r in streams_rows(spark, base, folder, root)}
 
 
 def test_restore_prefers_latest_live_save(spark, sf01):
