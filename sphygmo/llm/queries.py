@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sphygmo.llm import bpe, html, langid, mixing, ngrams, secrets, simhash, spotsigs, topk, urls
+from sphygmo.llm import bpe, divergence, hnsw, html, langid, lexical, mixing, ngrams, secrets, simhash, spotsigs, topk, urls
 from sphygmo.session import cut_lineage
 
 #: URL rules that come before mined ones: verdict, host with path.
@@ -110,3 +110,19 @@ def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model scores of every document; a tenth of them is held out from learning."""
     found = ngrams.score_documents(_table(spark, base_dir, "documents"), "crc32(string(doc_id)) % 10 != 0")
     return found.withColumn("held_out", _fold(10) == 0)
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors that the graph index finds for every hundredth vector."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", hnsw.usable(F.col("embedding")).alias("values"))
+    return hnsw.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.audit_sources(_table(spark, base_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return lexical.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
