@@ -33,12 +33,14 @@ def _div(left: Column, right: Column) -> Column:
 
 
 def count_asked_terms(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every document as ``doc_id``, ``n`` (all its terms), ``terms`` and ``counts`` (those in ``vocabulary``)."""
-    # An empty term, which no text holds, keeps documents without asked terms.
-    marked = vocabulary.unionByName(documents.sparkSession.createDataFrame([("", -1)], "term string, term_id long"))
+    """Every document as ``doc_id``, ``n`` (all its terms), ``terms`` and ``counts`` (those in ``vocabulary``).
+
+    The vocabulary must hold an empty term with id -1. No text has it; here it
+    keeps the documents without any asked term.
+    """
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", _terms(F.col("text")).alias("words"))
     words = rows.select("row", "doc_id", F.size("words").cast("long").alias("n"), F.explode(F.array_append("words", F.lit(""))).alias("term"))
-    counted = words.join(marked, "term").groupBy("row", "doc_id", "n", "term_id").agg(F.count("*").alias("count"))
+    counted = words.join(vocabulary, "term").groupBy("row", "doc_id", "n", "term_id").agg(F.count("*").alias("count"))
     bag = F.array_sort(F.collect_list(F.struct("term_id", "count")))
     bags = counted.groupBy("row", "doc_id", "n").agg(bag.alias("bag")).withColumn("bag", F.filter("bag", lambda x: x["term_id"] >= 0))
     return bags.select("doc_id", "n", F.col("bag.term_id").alias("terms"), F.col("bag.count").alias("counts"))
@@ -69,7 +71,9 @@ def rank_documents(documents: DataFrame, items: DataFrame, k: int = 50) -> DataF
     ranked each; rows with the same item id make one item with all their terms.
     """
     asked = items.select("item_id", F.explode(_terms(F.col("text"))).alias("term")).distinct()
-    vocabulary = stored(asked.select("term").distinct().withColumn("term_id", F.monotonically_increasing_id()), "asked-terms")
+    numbered = asked.select("term").distinct().withColumn("term_id", F.monotonically_increasing_id())
+    empty = documents.sparkSession.range(1).select(F.lit("").alias("term"), F.lit(-1).cast("long").alias("term_id"))
+    vocabulary = stored(numbered.unionByName(empty), "asked-terms")
     bags = stored(count_asked_terms(documents, vocabulary), "term-counts")
     found = bags.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     n_documents, n_terms = F.lit(found[0]).cast("long"), F.lit(max(found[1], 1)).cast("long")
