@@ -8,7 +8,6 @@ chi-square-like distance (p - q) ** 2 / q of smoothed term shares.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -16,9 +15,11 @@ from pyspark.sql import functions as F
 
 from sphygmo.llm.lexical import LOWER, UPPER
 from sphygmo.llm.store import stored
+from sphygmo.session import fresh_path
 
-#: Letters and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms consist of letters and everything beyond ASCII: A-Z are lower-cased, other ASCII characters become spaces.
+OTHERS = "".join(c for c in map(chr, range(128)) if not c.isalpha())
+PLAIN = (UPPER + OTHERS, LOWER + " " * len(OTHERS))
 #: Shares are given in parts of this.
 WHOLE = 1_000_000_000
 
@@ -41,25 +42,35 @@ def distance(p: Column, q: Column) -> Column:
 def term_counts(documents: DataFrame, least: int = 3) -> tuple[DataFrame, DataFrame]:
     """Occurrences of every kept term by source, and the kept terms.
 
-    Returns ``lang, source, term_id, count`` and ``lang, term_id, term``. Terms
-    carry their language, so one vectorizer holds a vocabulary for each.
+    Returns ``lang, source, term_id, count`` and ``lang, term_id, term``. Each
+    language has a vectorizer of its own, fitted and applied to that language's
+    documents, which are first stored apart. The driver holds the vocabulary of
+    one language at a time.
     """
     spark = documents.sparkSession
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    tokens = documents.select("lang", "source", F.transform(words, lambda t: F.concat("lang", F.lit("\0"), t)).alias("tokens"))
-    # A vectorizer must keep something: these rows hold an empty term, which no text has.
-    always = spark.range(least).select(F.array(F.lit("\0")).alias("tokens"))
+    apart, counts, terms = (fresh_path(spark, label) for label in ("by-language", "source-terms", "kept-terms"))
+    documents.withColumn("part", F.concat(F.lit("lang-"), F.hex("lang"))).write.partitionBy("part").parquet(apart)
+    stored_apart = spark.read.schema("lang string, source string, text string, part string").parquet(apart)
+    kept, summed = "lang string, term_id int, term string", "lang string, source string, term_id int, count long"
+    spark.createDataFrame([], kept).write.parquet(terms)
+    spark.createDataFrame([], summed).write.parquet(counts)
+    # A vectorizer must keep something: these rows make it keep the empty term, which is left out below.
+    always = spark.range(least).select(F.array(F.lit("")).alias("tokens"))
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="vector", minDF=least, vocabSize=2**31 - 1)
-    model = vectorizer.fit(tokens.select("tokens").unionByName(always))
-    named = spark.createDataFrame(pd.DataFrame({"token": model.vocabulary}).rename_axis("term_id").reset_index())
-    term = F.substring_index("token", "\0", -1)
-    lang = F.left("token", F.length("token") - F.length(term) - 1)
-    terms = named.select(lang.alias("lang"), F.col("term_id").cast("int"), term.alias("term"))
-
-    vectors = model.transform(tokens).select("lang", "source", F.unwrap_udt("vector").alias("vector"))
-    entries = vectors.select("lang", "source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("entry"))
-    summed = entries.groupBy("lang", "source", F.col("entry.indices").alias("term_id")).agg(F.sum(F.col("entry.values").cast("long")).alias("count"))
-    return stored(summed, "source-terms"), stored(terms.where("term != ''"), "kept-terms")
+    for row in documents.select("lang").distinct().collect():
+        own = stored_apart.where(F.col("part") == "lang-" + row.lang.encode().hex().upper())
+        tokens = own.select("source", F.split(F.translate("text", *PLAIN), " ").alias("tokens"))
+        model = vectorizer.fit(tokens.select("tokens").unionByName(always))
+        saved = fresh_path(spark, "vectorizer")
+        model.save(saved)
+        vocabulary = spark.read.parquet(saved + "/data").select(F.lit(row.lang).alias("lang"), F.posexplode("vocabulary").alias("term_id", "term"))
+        empty = vocabulary.where("term = ''").first().term_id
+        vocabulary.where("term != ''").write.mode("append").parquet(terms)
+        vectors = model.transform(tokens).select("source", F.unwrap_udt("vector").alias("vector"))
+        entries = vectors.select("source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("entry")).where(F.col("entry.indices") != empty)
+        sums = entries.groupBy("source", F.col("entry.indices").alias("term_id")).agg(F.sum(F.col("entry.values").cast("long")).alias("count"))
+        sums.select(F.lit(row.lang).alias("lang"), "source", "term_id", "count").write.mode("append").parquet(counts)
+    return spark.read.schema(summed).parquet(counts), spark.read.schema(kept).parquet(terms)
 
 
 def compare_sources(groups: DataFrame, counts: DataFrame) -> DataFrame:
@@ -82,8 +93,7 @@ def compare_sources(groups: DataFrame, counts: DataFrame) -> DataFrame:
     left = left.select(*key, (F.col("n_p") * (distance(F.col("share_p"), F.col("rare_q")) - both_rare)).alias("value"))
     right = right.select(*key, (F.col("n_q") * (distance(F.col("rare_p"), F.col("share_q")) - both_rare)).alias("value"))
 
-    held = counts.select("lang", "source", "term_id", "share", "rare")
-    shared = side(held, "p").withColumnRenamed("term_id_p", "term_id").join(side(held, "q").withColumnRenamed("term_id_q", "term_id"), ["lang", "term_id"])
+    shared = side(counts, "p").withColumnRenamed("term_id_p", "term_id").join(side(counts, "q").withColumnRenamed("term_id_q", "term_id"), ["lang", "term_id"])
     mended = distance(F.col("share_p"), F.col("share_q")) - distance(F.col("share_p"), F.col("rare_q")) - distance(F.col("rare_p"), F.col("share_q")) + both_rare
     shared = shared.where("source_p != source_q").select(*key, mended.alias("value"))
 
@@ -111,7 +121,8 @@ def audit_sources(documents: DataFrame, least: int = 3, top: int = 200) -> DataF
     sized = sized.select("lang", "source", F.coalesce("kept", F.lit(0)).alias("kept"), F.coalesce("total", F.lit(0)).alias("total"))
     rare = F.when(F.col("kept") > 0, share(F.lit(0), F.col("total"), F.col("kept")))
     groups = stored(sized.withColumn("rare", rare), "sources")
-    counts = summed.join(groups, ["lang", "source"]).withColumn("share", share(F.col("count"), F.col("total"), F.col("kept")))
+    shared = summed.join(groups, ["lang", "source"]).withColumn("share", share(F.col("count"), F.col("total"), F.col("kept")))
+    counts = stored(shared.select("lang", "source", "term_id", "share", "rare"), "source-shares")
     pairs = compare_sources(groups.select("lang", "source", "kept", "rare"), counts)
 
     langs = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("kept").alias("kept"))
