@@ -49,7 +49,8 @@ def term_counts(documents: DataFrame, least: int = 3) -> tuple[DataFrame, DataFr
     """
     spark = documents.sparkSession
     apart, counts, terms = (fresh_path(spark, label) for label in ("by-language", "source-terms", "kept-terms"))
-    documents.withColumn("part", F.concat(F.lit("lang-"), F.hex("lang"))).write.partitionBy("part").parquet(apart)
+    plain = documents.withColumn("text", F.translate("text", *PLAIN))
+    plain.withColumn("part", F.concat(F.lit("lang-"), F.hex("lang"))).write.partitionBy("part").parquet(apart)
     stored_apart = spark.read.schema("lang string, source string, text string, part string").parquet(apart)
     kept, summed = "lang string, term_id int, term string", "lang string, source string, term_id int, count long"
     spark.createDataFrame([], kept).write.parquet(terms)
@@ -59,7 +60,7 @@ def term_counts(documents: DataFrame, least: int = 3) -> tuple[DataFrame, DataFr
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="vector", minDF=least, vocabSize=2**31 - 1)
     for row in documents.select("lang").distinct().collect():
         own = stored_apart.where(F.col("part") == "lang-" + row.lang.encode().hex().upper())
-        tokens = own.select("source", F.split(F.translate("text", *PLAIN), " ").alias("tokens"))
+        tokens = own.select("source", F.split("text", " ").alias("tokens"))
         model = vectorizer.fit(tokens.select("tokens").unionByName(always))
         saved = fresh_path(spark, "vectorizer")
         model.save(saved)
@@ -94,8 +95,17 @@ def compare_sources(groups: DataFrame, counts: DataFrame) -> DataFrame:
     right = right.select(*key, (F.col("n_q") * (distance(F.col("rare_p"), F.col("share_q")) - both_rare)).alias("value"))
 
     shared = side(counts, "p").withColumnRenamed("term_id_p", "term_id").join(side(counts, "q").withColumnRenamed("term_id_q", "term_id"), ["lang", "term_id"])
-    mended = distance(F.col("share_p"), F.col("share_q")) - distance(F.col("share_p"), F.col("rare_q")) - distance(F.col("rare_p"), F.col("share_q")) + both_rare
-    shared = shared.where("source_p != source_q").select(*key, mended.alias("value"))
+
+    def mended(p: str, q: str) -> Column:
+        used = {side: (F.col(f"share_{side}"), F.col(f"rare_{side}")) for side in (p, q)}
+        (often_p, rare_p), (often_q, rare_q) = used[p], used[q]
+        return distance(often_p, often_q) - distance(often_p, rare_q) - distance(rare_p, often_q) + distance(rare_p, rare_q)
+
+    # Each pair of sources is joined once and read in both directions.
+    sums = shared.where("source_p < source_q").groupBy(*key).agg(F.sum(mended("p", "q")).alias("forth"), F.sum(mended("q", "p")).alias("back"))
+    ways = [("source_p", "source_q", "forth"), ("source_q", "source_p", "back")]
+    both = F.explode(F.array(*(F.struct(F.col(p).alias("source_p"), F.col(q).alias("source_q"), F.col(v).alias("value")) for p, q, v in ways)))
+    shared = sums.select("lang", both.alias("way")).select("lang", "way.*")
 
     parts = base.unionByName(left).unionByName(right).unionByName(shared).groupBy(*key).agg(F.sum("value").alias("value"))
     return pairs.select(*key).join(parts, key, "left").select("lang", F.col("source_p").alias("source"), F.col("source_q").alias("item"), F.coalesce("value", F.lit(0)).alias("value"))
