@@ -12,16 +12,25 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: The pattern that the rank files were made for; matches are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Letters and numbers of Unicode versions after 16, hexadecimal. The patterns of rank files don't know them as such.
+LATER_LETTERS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 "
+    "16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 "
+    "1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F "
+)
 #: Encodings of each kind that a Python worker remembers before it starts afresh.
 REMEMBERED = 250_000
 #: Encoded words that it remembers; frequent ones outlive a fresh start.
@@ -30,6 +39,9 @@ WORDS = 200_000
 ROWS_OUT = 500
 
 
+_LATER = regex.compile("[" + regex.sub(r"[0-9A-F]+", lambda m: f"\\U{int(m[0], 16):08x}", LATER_LETTERS).replace(" ", "") + "]")
+
+
 class ByteBpe:
     """Encoder and decoder for one table of ranks."""
 
@@ -113,13 +125,20 @@ class ByteBpe:
                 self._halves[data] = known
         return known
 
+    def split(self, text: str) -> list[str]:
+        """The pieces that are encoded separately."""
+        known = _LATER.sub("\ue000", text)  # a character that is neither letter nor number
+        if known == text:
+            return self.pieces.findall(text)
+        return [text[m.start() : m.end()] for m in self.pieces.finditer(known)]
+
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
         if len(self._packed) >= WORDS:
             self._earlier, self._packed = self._packed, {}
         packed, earlier = self._packed, self._earlier
         parts = []
-        for piece in self.pieces.findall(text):
+        for piece in self.split(text):
             ids = packed.get(piece)
             if ids is None:
                 ids = earlier.get(piece)
@@ -146,40 +165,57 @@ def _tokenizer(rank_lines: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(rank_lines, pattern)
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (batch.iloc[i : i + ROWS_OUT] for batch in batches for i in range(0, len(batch), ROWS_OUT))
+def _in_python(rows: DataFrame, column: str, rank_file: str, pattern: str, added: dict[str, Callable[[ByteBpe, list], list]]) -> DataFrame:
+    """Add binary columns, each computed from the one before it, in one Python step.
 
-
-def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Encode every whole text: ``doc_id``, ``ids`` (binary, little-endian 32-bit each).
-
-    A null or empty text gives empty ids; repeated rows are encoded each.
-    Other columns of ``documents`` are not read. The rank file is fixed in
-    size and travels with the task.
+    The step hands Arrow columns on untouched, so null and large ids stay exact.
+    The rank file is fixed in size and travels with the task.
     """
     with open(rank_file, "rb") as f:
         rank_lines = f.read()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(rank_lines, pattern)
-        for batch in _slices(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [bpe.encode(t) if t else b"" for t in batch["text"]]})
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_OUT):
+                some = batch.slice(at, ROWS_OUT)
+                values, columns = some[column].to_pylist(), [c for name, c in zip(some.schema.names, some.columns) if name != "text"]
+                for change in added.values():
+                    values = change(bpe, values)
+                    columns.append(pa.array(values, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    schema = StructType([field for field in rows.schema if field.name != "text"])
+    for name in added:
+        schema = schema.add(name, "binary")
+    return rows.mapInArrow(run, schema)
+
+
+def _encoded(bpe: ByteBpe, texts: list[str | None]) -> list[bytes]:
+    return [bpe.encode(text) if text else b"" for text in texts]
+
 
-    source = documents.select("doc_id", "text")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInPandas(encode, f"doc_id {kind}, ids binary")
+def _decoded(bpe: ByteBpe, ids: list[bytes | None]) -> list[bytes]:
+    return [bpe.decode(each) if each else b"" for each in ids]
+
+
+def encode_documents(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encode every whole text: ``doc_id``, ``ids`` (binary, little-endian 32-bit each).
+
+    A null or empty text gives empty ids; null ids of documents stay null and
+    repeated rows are encoded each. Other columns of ``documents`` are not read.
+    """
+    return _in_python(documents.select("doc_id", "text"), "text", rank_file, pattern, {"ids": _encoded})
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Turn ``ids`` back: ``doc_id``, ``ids``, ``decoded`` (binary; null or empty ids give no bytes)."""
-    with open(rank_file, "rb") as f:
-        rank_lines = f.read()
+    return _in_python(encoded.select("doc_id", "ids"), "ids", rank_file, SPLIT_PATTERN, {"decoded": _decoded})
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = _tokenizer(rank_lines, SPLIT_PATTERN)
-        for batch in _slices(batches):
-            yield batch.assign(decoded=[bpe.decode(i) if i else b"" for i in batch["ids"]])
 
-    source = encoded.select("doc_id", "ids")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInPandas(decode, f"doc_id {kind}, ids binary, decoded binary")
+def round_trip(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encode and decode every text in one step: ``doc_id``, ``ids``, ``decoded``.
+
+    A task then holds the tables of one tokenizer, not of two.
+    """
+    return _in_python(documents.select("doc_id", "text"), "text", rank_file, pattern, {"ids": _encoded, "decoded": _decoded})

@@ -36,8 +36,7 @@ def rank_file() -> str:
 
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and checksums of every document's ids and of the text decoded from them."""
-    encoded = bpe.encode_documents(_table(spark, base_dir, "documents"), rank_file())
-    return bpe.decode_documents(encoded, rank_file()).select(
+    return bpe.round_trip(_table(spark, base_dir, "documents"), rank_file()).select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -71,20 +71,22 @@ def with_next(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     count = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select("doc_id", "text", F.col("doc_id").cast("double").alias("place"))
+    # Rows without an id come last. Ids are also handed on as text, as pandas would round large ones beside a null.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    texts = documents.select(key.alias("key"), F.col("doc_id").cast("string").alias("doc_id"), "text", key.cast("double").alias("place"))
     borders = sorted(set(texts.approxQuantile("place", [i / count for i in range(1, count)], 0.2 / count)))
     splits = [-float("inf"), *(borders or [0.0]), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="place", outputCol="stretch").transform(texts)
-    highest = cut.groupBy("stretch").agg(F.max("doc_id").alias("doc_id")).orderBy("stretch").collect()
+    highest = cut.groupBy("stretch").agg(F.max("key").alias("key")).orderBy("stretch").collect()
     if not highest:
         return cut.select("doc_id", "text", "stretch", F.lit(False).alias("borrowed"))
-    above = {r.doc_id: highest[(i + 1) % len(highest)].stretch for i, r in enumerate(highest)}
+    above = {r.key: highest[(i + 1) % len(highest)].stretch for i, r in enumerate(highest)}
     lent_to = F.create_map(*(F.lit(x) for pair in above.items() for x in pair))
     own = F.struct(F.col("stretch"), F.lit(False).alias("borrowed"))
-    lent = F.struct(lent_to[F.col("doc_id")].alias("stretch"), F.lit(True).alias("borrowed"))
-    places = F.explode(F.when(F.col("doc_id").isin(list(above)), F.array(own, lent)).otherwise(F.array(own))).alias("at")
-    dealt = cut.select("doc_id", "text", places).select("doc_id", "text", "at.stretch", "at.borrowed")
-    return dealt.repartition("stretch").sortWithinPartitions("stretch", "borrowed", F.desc("doc_id"), "text")
+    lent = F.struct(lent_to[F.col("key")].alias("stretch"), F.lit(True).alias("borrowed"))
+    places = F.explode(F.when(F.col("key").isin(list(above)), F.array(own, lent)).otherwise(F.array(own))).alias("at")
+    dealt = cut.select("key", "doc_id", "text", places).select("key", "doc_id", "text", "at.stretch", "at.borrowed")
+    return dealt.repartition("stretch").sortWithinPartitions("stretch", "borrowed", F.desc("key"), "text").drop("key")
 
 
 def compare_edited(documents: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     lowest id comes the highest. Returns ``doc_id``, ``n_chars``, ``edited``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
     Null counts as empty; a single document is its own next; rows with the same
-    id follow each other by text.
+    id follow each other by text; rows without an id follow the lowest id.
     """
     columns = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
@@ -118,8 +120,9 @@ def compare_edited(documents: DataFrame) -> DataFrame:
         if done:
             yield pd.DataFrame(done, columns=columns)
 
-    types = ["long", "long", "string", "string", "string", "double", "double"]
-    return with_next(documents).mapInPandas(compare, ", ".join(map(" ".join, zip(columns, types, strict=True))))
+    types = ["string", "long", "string", "string", "string", "double", "double"]
+    compared = with_next(documents).mapInPandas(compare, ", ".join(map(" ".join, zip(columns, types, strict=True))))
+    return compared.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def _measured(prints: DataFrame, similarity: float) -> DataFrame:

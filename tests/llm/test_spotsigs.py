@@ -74,3 +74,10 @@ def test_search_finds_all_alike(spark):
     want = {(named[q], first[s]): (sets.count(s), spotsigs.likeness(q, s)) for q in asked for s in first if spotsigs.likeness(q, s) >= 0.8}
     found = spotsigs.find_similar(prints.where("doc_id % 3 = 0"), prints).collect()
     assert {(r.query_id, r.doc_id): (r.copies, r.likeness) for r in found} == want and len(found) == len(want)
+
+
+def test_null_and_large_ids(spark):
+    big = 2**53 + 1
+    docs = spark.createDataFrame([(None, "aaa"), (7, "bbb"), (big, "ccc"), (big - 1, "ddd"), (None, "eee")], "doc_id long, text string")
+    found = [(r.doc_id, r.edited) for r in compare_edited(docs).collect()]
+    assert sorted(found, key=str) == sorted([(big, "ccd"), (big - 1, "ddb"), (7, "bba"), (None, "aae"), (None, "eec")], key=str)
