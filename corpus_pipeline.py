@@ -66,10 +66,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every text, with a checksum of the text that they decode to."""
-    # pandas holds a column of integers and nulls as floats, which would round large ids.
-    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
-    decoded = bpe.decode_documents(bpe.encode_documents(named, rank_file()), rank_file())
-    return decoded.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.expr("length(ids) div 4").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
+    found = bpe.round_trip(docs, rank_file())
+    return found.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [
