@@ -59,9 +59,12 @@ def iso_utc_text(ts: Column) -> Column:
 
     The fraction appears only when the microseconds are not zero.
     """
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_SECOND))
-    base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    instant = F.unix_micros(ts)
+    seconds = F.make_dt_interval(secs=F.floor(instant / F.lit(MICROS_PER_SECOND)))
+    # Local time has gaps and repeats, so the text doesn't go through it.
+    wall = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds).cast("string")
+    micros = F.pmod(instant, F.lit(MICROS_PER_SECOND))
+    base = F.translate(wall, " ", "T")
     frac = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.when(ts.isNotNull(), F.concat(base, frac, F.lit("+00:00")))
 

@@ -204,6 +204,17 @@ def prepare(readings: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def start_states(saved: DataFrame) -> DataFrame:
+    """Saved states (see :func:`latest_live_states`) in the detector's own units."""
+    return saved.select(
+        "id_patient",
+        F.col("en_crise").alias("crise"),
+        F.col("compteur_mesures_anormales").cast("int").alias("compteur"),
+        F.round(F.col("ts_debut_crise") * F.lit(MICROS)).cast("long").alias("debut_us"),
+        F.round(F.col("duree_crise_secondes") * F.lit(MICROS)).cast("long").alias("duree_us"),
+    )
+
+
 def detect(
     readings: DataFrame,
     cfg: Settings = DEFAULT,
@@ -230,13 +241,7 @@ def detect(
         init = spark.createDataFrame([], "id_patient string, crise boolean, compteur int, debut_us long, duree_us long")
         spill_us = hold_us
     else:
-        init = initial.select(
-            "id_patient",
-            F.col("en_crise").alias("crise"),
-            F.col("compteur_mesures_anormales").cast("int").alias("compteur"),
-            F.round(F.col("ts_debut_crise") * F.lit(MICROS)).cast("long").alias("debut_us"),
-            F.round(F.col("duree_crise_secondes") * F.lit(MICROS)).cast("long").alias("duree_us"),
-        )
+        init = start_states(initial)
         longest = initial.agg(F.max("duree_crise_secondes")).first()[0]
         spill_us = max(hold_us, int(round((longest or 0) * MICROS)))
 

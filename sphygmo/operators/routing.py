@@ -10,6 +10,7 @@ from sphygmo.config import DEFAULT, Settings
 from sphygmo.functions.clinical import is_alert_level
 from sphygmo.functions.text import last_segment, utf8_text
 from sphygmo.functions.timefmt import utc_date
+from sphygmo.operators.aggregates import throughput
 from sphygmo.operators.enrichment import enriched_record, lecture_pa, nom_patient
 
 ALERT_COLUMNS = [
@@ -242,29 +243,76 @@ def pressure_windows(rows: DataFrame, interval_seconds: int = 3600) -> DataFrame
     )
 
 
-def unread_deliveries(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Deliveries a consumer group has not read yet.
+def group_positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """The next offset that a consumer group reads on every topic partition:
+    ``topic, partition, depart, dernier_commit``.
 
-    Its position in each (topic, partition) is the offset of its latest
-    commit (greatest commit time, then greater offset; rewinds honoured), or
-    the partition's earliest offset without a commit. The position tables
-    have one row per topic partition, so they are small.
+    It is the offset of the group's latest commit (greatest commit time, then
+    greater offset; rewinds honoured), or the partition's earliest offset
+    without one. There is one row per topic partition.
     """
-    positions = (
+    latest = F.struct("commis_le", "offset")
+    committed = (
         commits.where(F.col("id_groupe") == group)
         .groupBy("topic", "partition")
-        .agg(F.max_by(F.col("offset"), F.struct("commis_le", "offset")).alias("_committed"))
+        .agg(F.max_by("offset", latest).alias("_committed"), F.max("commis_le").alias("dernier_commit"))
     )
     earliest = messages.groupBy("topic", "partition").agg(F.min("offset").alias("_earliest"))
-    start = earliest.join(positions, ["topic", "partition"], "left").select(
-        "topic", "partition", F.coalesce("_committed", "_earliest").alias("_start")
+    return earliest.join(committed, ["topic", "partition"], "left").select(
+        "topic", "partition", F.coalesce("_committed", "_earliest").alias("depart"), "dernier_commit"
     )
-    out = messages.join(start, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
+
+
+def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after their partition's position; works on streams too."""
+    start = positions.select("topic", "partition", "depart")
+    return messages.join(start, ["topic", "partition"]).where(F.col("offset") >= F.col("depart")).select(messages.columns)
+
+
+def unread_deliveries(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Deliveries a consumer group has not read yet (see :func:`group_positions`)."""
+    out = from_positions(messages, group_positions(messages, commits, group))
     return out.select("topic", "partition", "offset", "key", "value", "timestamp").dropDuplicates(
         ["topic", "partition", "offset"]
     )
 
 
+def batch_progress(rows: DataFrame) -> DataFrame:
+    """What one batch of deliveries adds to the consumer's counters, and how far
+    it reached: one row per topic partition."""
+    to = destination(F.col("motif"), F.col("categorie"))
+    alerted = F.col("motif").isNull() & (F.col("categorie") != "NORMALE") & is_alert_level(F.col("niveau_alerte"))
+    return rows.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("offset"),
+        F.count("*").alias("lues"),
+        F.count_if(to == "dead_letter").alias("dlq"),
+        F.count_if(to == "archive").alias("archives"),
+        F.count_if(to == "anomaly").alias("anomalies"),
+        F.count_if(alerted).alias("alertes"),
+        F.min("timestamp").alias("premier_ts"),
+        F.max("timestamp").alias("dernier_ts"),
+    )
+
+
+def progress_metrics(progress: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """One snapshot of the cumulative counters from the progress of all batches so far."""
+    total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("lues", "dlq", "archives", "anomalies", "alertes")}
+    last = F.max("dernier_ts")
+    rate = throughput(total["lues"], F.min("premier_ts"), last)
+    return progress.agg(
+        last.alias("ts"),
+        F.lit(cfg.consumer_group).alias("id_groupe"),
+        total["lues"].alias("consommes"),
+        (total["lues"] - total["dlq"]).alias("valides"),
+        total["anomalies"].alias("indexes_bulk"),
+        total["archives"].alias("archives_normal"),
+        total["alertes"].alias("alertes"),
+        total["dlq"].alias("erreurs"),
+        total["dlq"].alias("dlq"),
+        rate.alias("debit_msg_par_sec"),
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How far every consumer group is behind on every topic partition.
 

@@ -88,27 +88,38 @@ def crisis_state_saves(spark, base_dir, cfg: Settings = DEFAULT, hold_seconds: f
     return spark.read.parquet(path)
 
 
-def crisis_metrics(spark, base_dir, cfg: Settings = DEFAULT, tick_seconds: int = 10):
-    d = _detected(spark, base_dir, cfg).withColumn("mesure_le", F.timestamp_micros("t_us"))
-    tick_end = floor_ts(F.col("mesure_le"), tick_seconds) + F.make_interval(secs=F.lit(tick_seconds))
-    per_tick = d.groupBy(tick_end.alias("ts")).agg(
+def crisis_ticks(detected: DataFrame, time: str, tick_seconds: int = 10) -> DataFrame:
+    """Readings, crises started and crises ended in each tick of the ``time`` column."""
+    tick_end = floor_ts(F.col(time), tick_seconds) + F.make_interval(secs=F.lit(tick_seconds))
+    return detected.groupBy(tick_end.alias("ts")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("demarre").alias("st"),
         F.count_if("termine").alias("en"),
-        F.min("mesure_le").alias("first_ts"),
+        F.min(time).alias("first_ts"),
     )
+
+
+def crisis_totals(per_tick: DataFrame, before=None) -> DataFrame:
+    """Cumulative counters and throughput at every tick, on top of the counts ``before`` them."""
     per_tick = per_tick.withColumn("_day", F.to_date(F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")))
     # Totals read the ticks twice; stored, the detector runs once.
     cum = running_totals(cut_lineage(per_tick), "ts", "_day", ["n", "st", "en"], first="first_ts")
+    n, started, ended = (F.col(f"cum_{x}") + F.lit(before[x] if before else 0) for x in ("n", "st", "en"))
+    first = F.least("_first", F.lit(before.first_ts if before else None).cast("timestamp"))
     return cum.select(
         "ts",
-        F.col("cum_n").alias("observations_envoyees"),
-        F.col("cum_st").alias("crises_declenchees"),
-        F.col("cum_en").alias("crises_terminees"),
-        throughput(F.col("cum_n"), F.col("_first"), F.col("ts")).alias("debit_msg_par_sec"),
+        n.alias("observations_envoyees"),
+        started.alias("crises_declenchees"),
+        ended.alias("crises_terminees"),
+        throughput(n, first, F.col("ts")).alias("debit_msg_par_sec"),
     )
 
 
+def crisis_metrics(spark, base_dir, cfg: Settings = DEFAULT, tick_seconds: int = 10):
+    detected = _detected(spark, base_dir, cfg).withColumn("mesure_le", F.timestamp_micros("t_us"))
+    return crisis_totals(crisis_ticks(detected, "mesure_le", tick_seconds))
+
+
 def restore_crisis_state(spark, base_dir, cfg: Settings = DEFAULT, as_of=None):
     saves = tables.crisis_states(spark, base_dir).dropDuplicates()
     return C.latest_live_states(saves, as_of, cfg.state_ttl_seconds).select(
