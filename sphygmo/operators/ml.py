@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sphygmo.functions.clinical import clamp, is_alert_level
+from sphygmo.functions.clinical import CATEGORIES, clamp, is_alert_level
 from sphygmo.operators.observations import ARRIVAL_ORDER
 from sphygmo.operators.sequence import with_previous
 from sphygmo.session import cut_lineage
@@ -80,6 +81,42 @@ def evaluate(scored: DataFrame) -> tuple[float, float]:
     return float(acc), float(auc)
 
 
+CATEGORY_NAMES = [row[0] for row in CATEGORIES]
+
+
+def fit_categories(known: DataFrame) -> tuple[PipelineModel, IsotonicRegressionModel]:
+    """Learn the six pressure categories from feature rows with ``categorie``.
+
+    A tree is fitted on three quarters of the patients. How often it is right at
+    a given probability is learned from the others, as a tree is too sure of
+    rows that it has seen. Faint rows keep both defined on small tables.
+    """
+    label = (F.array_position(F.lit(CATEGORY_NAMES), F.col("categorie")) - 1).cast("double")
+    rows = known.fillna(0, subset=["delta_sys"]).withColumn("label", label).withColumn("weight", F.lit(1.0))
+    aside = F.pmod(F.xxhash64("id_patient"), F.lit(4)) == 0
+    blank = known.sparkSession.range(len(CATEGORY_NAMES)).withColumn("label", F.col("id").cast("double")).withColumn("weight", F.lit(1e-6))
+    learned = rows.where(~aside).select(*FEATURES, "label", "weight").unionByName(blank.select(*(F.lit(0).alias(f) for f in FEATURES), "label", "weight"))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    tree = DecisionTreeClassifier(labelCol="label", weightCol="weight", featuresCol="features", maxDepth=12, maxBins=256, seed=7)
+    model = Pipeline(stages=[assembler, tree]).fit(learned)
+
+    checked = model.transform(rows.where(aside)).select(_highest(), (F.col("prediction") == F.col("label")).cast("double").alias("right"), "weight")
+    ends = known.sparkSession.createDataFrame([(0.0, 0.0, 1e-6), (1.0, 1.0, 1e-6)], "highest double, right double, weight double")
+    trust = IsotonicRegression(featuresCol="highest", labelCol="right", weightCol="weight", predictionCol="ml_proba").fit(checked.unionByName(ends))
+    return model, trust
+
+
+def _highest() -> Column:
+    return F.array_max(vector_to_array("probability")).alias("highest")
+
+
+def categorise(model: PipelineModel, trust: IsotonicRegressionModel, features_df: DataFrame) -> DataFrame:
+    """Add ``ml_prediction``, the most probable category, and ``ml_proba``, how likely it is right."""
+    found = model.transform(features_df.fillna(0, subset=["delta_sys"])).withColumn("highest", _highest())
+    named = F.element_at(F.lit(CATEGORY_NAMES), F.col("prediction").cast("int") + 1)
+    return trust.transform(found).withColumn("ml_prediction", named)
+
+
 FORECAST_FEATURES = ["sys_adj", "dia_adj", "niveau_stress", "age", "imc", "sys_recent", "dia_recent", "critical_recent"]
 #: Readings before the present one that a forecast looks at.
 RECENT = 10

@@ -3,6 +3,8 @@ profiles and FHIR resources."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +125,52 @@ def practitioner_json(res: DataFrame) -> Column:
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
 
+def plausible_readings(readings: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Distinct complete readings that could be sent as observations."""
+    c = F.col
+    known = c("mesure_le").isNotNull() & c("systolique").isNotNull() & c("diastolique").isNotNull() & c("id_patient").isNotNull()
+    return unique_readings(readings.where(known & ~implausible(c("systolique"), c("diastolique"), cfg)))
+
+
+def daily_rhythms(patients: DataFrame, readings: DataFrame, cfg: Settings = DEFAULT, min_readings: int = 10) -> DataFrame:
+    """Each patient's daily wave ``a sin(x) + b cos(x)`` in both pressures, with
+    ``x`` the time of day as an angle, after the effect of stress is taken off.
+
+    The least-squares fit follows from variances and covariances, so one
+    aggregate serves all patients, however many readings one of them has. It
+    needs ``min_readings`` readings and one in each quarter of the UTC day;
+    otherwise ``appris`` is false and the wave is the one assumed for the
+    patient's age group.
+    """
+    c = F.col
+    hour = utc_hour_fraction(c("mesure_le"))
+    stress = stress_base(F.coalesce("niveau_stress", F.lit(5)), cfg)
+    angle = F.lit(2 * math.pi) * hour / 24
+    points = plausible_readings(readings, cfg).select(
+        "id_patient",
+        F.sin(angle).alias("s"),
+        F.cos(angle).alias("c"),
+        F.floor(hour / 6).alias("quarter"),
+        (c("systolique") - stress).alias("sys"),
+        (c("diastolique") - 0.45 * stress).alias("dia"),
+    )
+    together = [F.covar_pop(x, y).alias(f"{x}_{y}") for x, y in (("s", "s"), ("c", "c"), ("s", "c"), ("s", "sys"), ("c", "sys"), ("s", "dia"), ("c", "dia"))]
+    quarters = [F.count_if(c("quarter") == q).alias(f"q{q}") for q in range(4)]
+    met = patients.join(points.groupBy("id_patient").agg(F.count("*").alias("n"), *quarters, *together), "id_patient", "left")
+    learned = F.coalesce((c("n") >= min_readings) & (F.least("q0", "q1", "q2", "q3") > 0), F.lit(False))
+    spread = c("s_s") * c("c_c") - c("s_c") * c("s_c")
+    young = F.coalesce(age_group(c("age")) == "jeune", F.lit(False))
+
+    def wave(name: str, young_size: float, size: float) -> list[Column]:
+        usual = F.when(young, young_size).otherwise(size)
+        a = (c(f"s_{name}") * c("c_c") - c(f"c_{name}") * c("s_c")) / spread
+        b = (c(f"c_{name}") * c("s_s") - c(f"s_{name}") * c("s_c")) / spread
+        # The assumed wave peaks six hours after 4 h.
+        return [F.when(learned, a).otherwise(usual / 2).alias(f"{name}_a"), F.when(learned, b).otherwise(-usual * math.sqrt(3) / 2).alias(f"{name}_b")]
+
+    return met.select("id_patient", F.coalesce("n", F.lit(0)).cast("long").alias("n_lectures"), learned.alias("appris"), *wave("sys", 4.0, 6.0), *wave("dia", 2.0, 3.0))
+
+
 def renewed_profiles(patients: DataFrame, readings: DataFrame, cfg: Settings = DEFAULT, min_readings: int = 10) -> DataFrame:
     """Usual pressures of every patient from plausible readings, without the
     effects of stress and time of day: ``n_lectures``, means, standard
@@ -135,8 +183,7 @@ def renewed_profiles(patients: DataFrame, readings: DataFrame, cfg: Settings = D
     """
     c = F.col
     usual_correlation = F.lit(0.6)
-    known = c("mesure_le").isNotNull() & c("systolique").isNotNull() & c("diastolique").isNotNull() & c("id_patient").isNotNull()
-    plausible = unique_readings(readings.where(known & ~implausible(c("systolique"), c("diastolique"), cfg)))
+    plausible = plausible_readings(readings, cfg)
     stress = stress_base(F.coalesce("niveau_stress", F.lit(5)), cfg)
 
     def summary(group: str) -> Column:

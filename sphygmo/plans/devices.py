@@ -163,6 +163,11 @@ def refresh_patient_profiles(spark, base_dir, cfg: Settings = DEFAULT, min_readi
     return renewed
 
 
+def patient_daily_rhythm(spark, base_dir, cfg: Settings = DEFAULT, min_readings: int = 10):
+    """Every registered patient's own daily pressure wave, learned from their readings."""
+    return G.daily_rhythms(tables.patients(spark, base_dir), tables.device_readings(spark, base_dir), cfg, min_readings)
+
+
 def encode_patients(spark, base_dir, cfg: Settings = DEFAULT):
     return G.patient_resources(tables.patients(spark, base_dir))
 

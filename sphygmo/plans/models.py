@@ -7,9 +7,11 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import functions as F
 
 from sphygmo.config import DEFAULT, Settings
+from sphygmo.functions.clinical import classify
 from sphygmo.operators import approx as A
 from sphygmo.operators import ml as ML
 from sphygmo.operators.enrichment import sequenced, with_trend
@@ -74,6 +76,28 @@ def ml_score_readings(spark, base_dir, cfg: Settings = DEFAULT, path: str | None
     return scored.select("partition", "offset", "ml_prediction", "ml_proba")
 
 
+def ml_categorise_readings(spark, base_dir, cfg: Settings = DEFAULT, path: str | None = None):
+    """Predict every valid reading's pressure category, with a probability to trust.
+
+    The tree and its calibration learn from patients outside the test split and
+    are saved under ``path`` (in the work area when not given); predictions
+    come from the saved copies.
+    """
+    category = classify(F.col("sys_adj"), F.col("dia_adj"))["categorie"]
+    known = cut_lineage(ML.patient_split(ml_features(spark, base_dir, cfg)).withColumn("categorie", category))
+    path = path or fresh_path(spark, "categories")
+    model, trust = ML.fit_categories(known.where(~F.col("is_test")))
+    model.write().overwrite().save(os.path.join(path, "tree"))
+    trust.write().overwrite().save(os.path.join(path, "calibration"))
+    found = categorise_with(path, known)
+    return found.select("partition", "offset", F.when(F.col("is_test"), "test").otherwise("train").alias("jeu"), "ml_prediction", "ml_proba")
+
+
+def categorise_with(path: str, features_df):
+    """Predictions of the models that :func:`ml_categorise_readings` saved under ``path``."""
+    return ML.categorise(PipelineModel.load(os.path.join(path, "tree")), IsotonicRegressionModel.load(os.path.join(path, "calibration")), features_df)
+
+
 def critical_reading_forecast(spark, base_dir, cfg: Settings = DEFAULT, path: str | None = None):
     """After each valid reading, the chance that the patient's next one is critical.
 

@@ -5,9 +5,11 @@ import os
 import statistics
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sphygmo.functions.timefmt import iso_utc_text
 from sphygmo.plans import devices, producer
 from sphygmo.sources.tables import DEVICE_READING_SCHEMA, read_table
 
@@ -55,6 +57,22 @@ def test_profiles_are_renewed_from_readings(spark, tmp_path, age, amplitude):
     assert tuple(found["p1"])[1:] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("count", "learned"), [(48, True), (9, False), (12, False)])
+def test_daily_wave_is_recovered(spark, tmp_path, count, learned):
+    """Readings made up from a known wave: hourly over two days, too few, or over half a day only."""
+    wave = lambda t, a, b: a * math.sin(2 * math.pi * t / 24) + b * math.cos(2 * math.pi * t / 24)
+    pressures = np.array([(round(130 + wave(t, 20, -8)), round(80 + wave(t, 6, 3))) for t in range(count)])
+    write_readings(spark, str(tmp_path), [(3600 * t, int(s), int(d), 1) for t, (s, d) in enumerate(pressures)])
+    spark.createDataFrame([("p1", 10), ("p2", None)], "id_patient string, age int").write.parquet(str(tmp_path / "patients.parquet"))
+    found = {r.id_patient: r for r in devices.patient_daily_rhythm(spark, str(tmp_path)).collect()}
+    assert (found["p1"].n_lectures, found["p1"].appris) == (count, learned)
+    x = 2 * np.pi * np.arange(count) / 24
+    fitted = np.linalg.lstsq(np.stack([np.ones(count), np.sin(x), np.cos(x)], axis=1), pressures, rcond=None)[0]
+    assert np.abs(fitted[1:].T.ravel() - (20, -8, 6, 3)).max() < 0.3 or not learned
+    assert tuple(found["p1"])[3:] == pytest.approx(tuple(fitted[1:].T.ravel()) if learned else (2, -2 * 3**0.5, 1, -(3**0.5)))
+    assert tuple(found["p2"]) == ("p2", 0, False, 3.0, pytest.approx(-3 * 3**0.5), 1.5, pytest.approx(-1.5 * 3**0.5))
+
+
 def test_chain_from_readings_to_alerts(spark, sf001):
     sent = {r.reading_id: r for r in producer.observation_producer(spark, sf001).collect()}
     found = producer.monitor_device_readings(spark, sf001).collect()
@@ -80,3 +98,16 @@ def test_renewed_registry_keeps_every_patient(spark, sf001):
     renewed = devices.refresh_patient_profiles(spark, sf001)
     assert renewed.count() == registry.count()
     assert renewed.where(F.col("correlation").isNull() | ~F.col("correlation").between(-1, 1)).count() == 0
+
+
+def test_utc_text_in_another_time_zone(spark):
+    """Two instants an hour apart that share one local time, at the end of summer time."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        seconds = 1_792_888_200  # 2026-10-25 00:30 UTC
+        times = spark.createDataFrame([(seconds * 1_000_000,), ((seconds + 3600) * 1_000_000 + 5,), (-1,), (None,)], "us long")
+        found = [r[0] for r in times.select(iso_utc_text(F.timestamp_micros("us"))).collect()]
+        assert found == ["2026-10-25T00:30:00+00:00", "2026-10-25T01:30:00.000005+00:00", "1969-12-31T23:59:59.999999+00:00", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -1,6 +1,7 @@
 """Streams and queries over tables that are stored as folders and grow."""
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,13 +40,25 @@ def test_files_with_interleaved_offsets_lose_nothing(spark, sf001, tmp_path):
 
 
 def test_timeseries_stream_equals_batch(spark, folder_tables):
-    found = {(r.heure, r.id_patient): r for r in streams.pressure_timeseries_stream(spark, folder_tables).collect()}
+    found = {(r.heure, r.id_patient): r for r in streams.pressure_timeseries_stream(spark, folder_tables).drop("fermee").collect()}
     want = {(r.heure, r.id_patient): r for r in messages.pressure_timeseries(spark, folder_tables).collect()}
     assert found.keys() == want.keys()
     for key, row in want.items():
         assert tuple(found[key][2:]) == pytest.approx(tuple(row[2:]))
 
 
+def test_hours_close_after_the_allowance(spark, folder_tables, tmp_path):
+    """Late readings go to a table of their own; with it, all readings are there."""
+    root = str(tmp_path / "hours")
+    found = streams.pressure_timeseries_stream(spark, folder_tables, root=root, lateness_seconds=3600).collect()
+    late = spark.read.parquet(os.path.join(root, "late")).collect()
+    every = messages.pressure_timeseries(spark, folder_tables).agg(F.sum("n")).first()[0]
+    assert 0 < len(late) < every == len(late) + sum(r.n for r in found)
+    last = read_table(spark, folder_tables, "bp_messages").agg(F.max("timestamp")).first()[0]
+    assert all(r.timestamp >= r.date_time_effective.replace(minute=0, second=0, microsecond=0) + timedelta(hours=2) for r in late)
+    assert {r.fermee for r in found} == {True, False} and all(r.fermee == (r.heure + timedelta(hours=2) <= last) for r in found)
+
+
 def test_new_files_are_seen(spark, sf001, tmp_path):
     path = str(tmp_path / "bp_messages.parquet")
     rows = read_table(spark, sf001, "bp_messages").orderBy("partition", "offset").limit(100).cache()
