@@ -139,7 +139,7 @@ def test_streams_equal_batch(spark, landed, tmp_path):
     root = streams.consume(spark, landed, broker={"fmt": "parquet", "path": path})
     assert sorted(streams.J.read_sink(spark, root, "alerts").select(*R.ALERT_COLUMNS).collect()) == sorted(M.bp_alerts(spark, landed).collect())
     topics = {r.topic: r["count"] for r in spark.read.parquet(path).groupBy("topic").count().collect()}
-    assert topics == {"fhir-observations-validees": 8, "alertes-pression-arterielle": 6, "dead-letter-queue": 1}
+    assert topics == {"fhir-observations-validees": 8, "alertes-pression-arterielle": 6, "dead-letter-queue": 1, "metriques-surveillance": 1}
     feed = {r.offset: (r.cle, json.loads(r.value)) for r in streams.validated_feed_stream(spark, landed).collect()}
     assert feed == {r.offset: (r.routing_key, json.loads(r.value)) for r in M.validated_feed(spark, landed).collect()}
 
