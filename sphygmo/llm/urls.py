@@ -31,25 +31,44 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.when(host == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(names, words)))
 
 
-def mine_rules(pages: DataFrame, labels: DataFrame, min_pages: int = 10, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(pages: DataFrame, labels: DataFrame, min_pages: int = 10, min_confidence: float = 0.6, max_tokens: int = 10) -> DataFrame:
     """Token combinations that go with blocked URLs: ``tokens``, ``confidence``.
 
     ``labels`` has ``page_id`` and ``blocked``; pages without a label don't
     count. A rule needs ``min_pages`` blocked URLs and ``min_confidence``, and
-    must beat the share of blocked URLs overall. The number is the same for
-    tables of any size, so a larger one can give more rules.
+    must beat the share of blocked URLs overall and every rule with one token
+    less. The number is the same for tables of any size, so a larger one can
+    give more rules.
+
+    Combinations double with each token of a repeated URL. So of a URL with
+    more than ``max_tokens`` tokens, those are mined that are blocked most
+    often; all others are mined whole.
     """
-    blocked = labels.groupBy("page_id").agg(F.max(F.col("blocked").cast("boolean")).alias("blocked")).where("blocked is not null")
+    labelled = labels.groupBy("page_id").agg(F.max(F.col("blocked").cast("boolean")).alias("blocked")).where("blocked is not null")
     host, path = host_and_path(F.col("url"))
-    known = pages.select("page_id", url_tokens(host, path).alias("tokens")).where(F.size("tokens") > 0).join(blocked, "page_id")
-    verdict = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
-    baskets = known.select(F.concat("tokens", verdict).alias("items"))
-    count = baskets.count()
+    known = pages.select("page_id", url_tokens(host, path).alias("tokens")).where(F.size("tokens") > 0).join(labelled, "page_id")
+    known = cut_lineage(known.select(F.monotonically_increasing_id().alias("row"), "tokens", "blocked"))
+    count = known.count()
     if count < min_pages:
         return pages.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
+
+    single = known.select(F.explode("tokens").alias("token"), "blocked")
+    shares = single.groupBy("token").agg(F.count_if("blocked").alias("uses"), F.avg(F.col("blocked").cast("int")).alias("share"))
+    ranked = F.when(F.col("uses") >= min_pages, F.struct("share", "uses", "token"))
+    telling = F.slice(F.sort_array(F.collect_list(ranked), asc=False), 1, max_tokens)["token"]
+    long = known.where(F.size("tokens") > max_tokens).select("row", "blocked", F.explode("tokens").alias("token"))
+    cut = long.join(shares, "token").groupBy("row", "blocked").agg(telling.alias("tokens"))
+    verdict = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
+    baskets = known.where(F.size("tokens") <= max_tokens).unionByName(cut).select(F.concat("tokens", verdict).alias("items"))
+
     support = (min_pages - 0.5) / count  # FP-growth rounds the number of baskets up
-    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
-    return rules.where((F.col("consequent")[0] == BLOCKED) & (F.col("lift") > 1)).select(F.col("antecedent").alias("tokens"), "confidence")
+    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
+    found = found.where((F.col("consequent")[0] == BLOCKED) & (F.col("lift") > 1))
+    rules = cut_lineage(found.select(F.array_sort("antecedent").alias("tokens"), "confidence"))
+    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("shorter")
+    simpler = rules.select(F.col("tokens").alias("shorter"), F.col("confidence").alias("reached"))
+    beaten = rules.select("tokens", "confidence", shorter).join(simpler, "shorter").where("reached >= confidence").select("tokens")
+    return rules.join(beaten, "tokens", "left_anti")
 
 
 def judge_urls(pages: DataFrame, written: tuple[tuple[str, str], ...], mined: DataFrame) -> DataFrame:
