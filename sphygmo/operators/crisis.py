@@ -6,70 +6,31 @@ for a fixed time; the first reading at or after the hold ends it and is not
 counted. Each episode's end decides where counting restarts, so no window
 function expresses it.
 
-To stay parallel on heavily monitored patients, each patient's readings are
-cut into epoch-aligned time chunks and processed in three passes:
-
-1. per chunk, a backward pass gives the exit state for every possible entry
-   state (idle with 0, 1 or 2 extreme readings counted, or in a crisis that
-   ends at a given time);
-2. per patient, the small chain of chunk summaries is walked in order to fix
-   each chunk's entry state (a patient has one summary per non-empty chunk);
-3. per chunk, readings are replayed from the fixed entry state.
-
-Groups in passes 1 and 3 hold one chunk, so their size is bounded by the
-reading rate, never by a patient's whole history.
+A batch follows links instead of replaying readings:
+
+1. a reading that completes a run of extreme ones *could* open a crisis;
+2. each of these links to the one that opens the next crisis if it opens one
+   itself: the first whose run begins after the reading that ends its hold;
+3. those that no earlier crisis can reach do open one, and so does every
+   reading that their links lead to. Links double their length in each round,
+   so even a patient in one crisis after another needs few rounds;
+4. every reading's state follows from the last crisis opened before it.
+
+Windows run over chunks of a patient's time, as in
+:mod:`sphygmo.operators.sequence`, so no task holds a whole patient.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sphygmo.config import DEFAULT, Settings
+from sphygmo.operators.sequence import CHUNK, with_previous
+from sphygmo.session import cut_lineage
 
 MICROS = 1_000_000
 
-READING_COLUMNS = ["reading_id", "id_patient", "t_us", "extreme"]
-
-STATE_FIELDS = [
-    T.StructField("crise", T.BooleanType()),
-    T.StructField("compteur", T.IntegerType()),
-    T.StructField("debut_us", T.LongType()),
-    T.StructField("duree_us", T.LongType()),
-]
-
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("id_patient", T.StringType()),
-        T.StructField("_chunk", T.LongType()),
-        T.StructField("exits", T.ArrayType(T.ArrayType(T.LongType()))),
-        T.StructField("spill_t", T.ArrayType(T.LongType())),
-        T.StructField("spill_exit", T.ArrayType(T.ArrayType(T.LongType()))),
-    ]
-)
-
-ENTRY_SCHEMA = T.StructType(
-    [T.StructField("id_patient", T.StringType()), T.StructField("_chunk", T.LongType()), *STATE_FIELDS]
-)
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("reading_id", T.LongType()),
-        T.StructField("id_patient", T.StringType()),
-        T.StructField("t_us", T.LongType()),
-        T.StructField("compteur", T.IntegerType()),
-        T.StructField("en_crise", T.BooleanType()),
-        T.StructField("demarre", T.BooleanType()),
-        T.StructField("termine", T.BooleanType()),
-        T.StructField("change", T.BooleanType()),
-        T.StructField("debut_us", T.LongType()),
-        T.StructField("duree_us", T.LongType()),
-    ]
-)
-
 
 def step(state, t_us: int, extreme: bool, hold_us: int, needed: int):
     """One reading through the machine.
@@ -90,105 +51,6 @@ def step(state, t_us: int, extreme: bool, hold_us: int, needed: int):
     return [False, 0, None, None], False, False, False, None
 
 
-def _encode(state):
-    crise, compteur, debut, duree = state
-    return [1 if crise else 0, int(compteur), -1 if debut is None else int(debut), -1 if duree is None else int(duree)]
-
-
-def _decode(arr):
-    crise, compteur, debut, duree = (int(v) for v in arr)
-    return [bool(crise), compteur, None if debut < 0 else debut, None if duree < 0 else duree]
-
-
-def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["t_us", "reading_id"], kind="mergesort")
-
-
-def _summaries(hold_us: int, spill_us: int, needed: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _sorted(pdf)
-        t = pdf["t_us"].to_numpy(dtype=np.int64)
-        x = pdf["extreme"].to_numpy(dtype=bool)
-        n = len(t)
-        ends = np.maximum(np.searchsorted(t, t + hold_us, side="left"), np.arange(n) + 1)
-        # h[c][i]: exit state when entering position i idle with counter c
-        h = [[None] * (n + 1) for _ in range(needed)]
-        for c in range(needed):
-            h[c][n] = [False, c, None, None]
-        for i in range(n - 1, -1, -1):
-            if x[i]:
-                for c in range(needed - 1):
-                    h[c][i] = h[c + 1][i + 1]
-                e = ends[i]
-                h[needed - 1][i] = h[0][e + 1] if e < n else [True, needed, int(t[i]), hold_us]
-            else:
-                for c in range(needed):
-                    h[c][i] = h[0][i + 1]
-        last = int(np.searchsorted(t, t[0] + spill_us, side="left"))
-        js = range(min(last, n - 1) + 1)
-        return pd.DataFrame(
-            {
-                "id_patient": [key[0]],
-                "_chunk": [int(key[1])],
-                "exits": [[_encode(h[c][0]) for c in range(needed)]],
-                "spill_t": [[int(t[j]) for j in js]],
-                "spill_exit": [[_encode(h[0][j + 1]) for j in js]],
-            }
-        )
-
-    return run
-
-
-def _entries(needed: int):
-    def run(key, summaries: pd.DataFrame, initial: pd.DataFrame) -> pd.DataFrame:
-        if initial.empty:
-            state = [False, 0, None, None]
-        else:
-            r = initial.iloc[0]
-            debut = None if pd.isna(r["debut_us"]) else int(r["debut_us"])
-            crise = bool(r["crise"]) and debut is not None
-            state = [crise, int(r["compteur"]), debut if crise else None, int(r["duree_us"]) if crise else None]
-        rows = []
-        for _, s in summaries.sort_values("_chunk").iterrows():
-            rows.append([key[0], int(s["_chunk"]), *state])
-            if state[0]:
-                end = state[2] + state[3]
-                spill_t = np.asarray(s["spill_t"], dtype=np.int64)
-                j = int(np.searchsorted(spill_t, end, side="left"))
-                if j < len(spill_t):
-                    state = _decode(s["spill_exit"][j])
-            else:
-                state = _decode(s["exits"][min(state[1], needed - 1)])
-        out = pd.DataFrame(rows, columns=["id_patient", "_chunk", "crise", "compteur", "debut_us", "duree_us"])
-        return out.astype({"_chunk": "int64", "compteur": "int32", "debut_us": "Int64", "duree_us": "Int64"})
-
-    return run
-
-
-def _replay(hold_us: int, needed: int):
-    def run(key, pdf: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        pdf = _sorted(pdf)
-        if entry.empty:
-            state = [False, 0, None, None]
-        else:
-            e = entry.iloc[0]
-            state = [
-                bool(e["crise"]),
-                int(e["compteur"]),
-                None if pd.isna(e["debut_us"]) else int(e["debut_us"]),
-                None if pd.isna(e["duree_us"]) else int(e["duree_us"]),
-            ]
-        out = []
-        for rid, t_us, x in zip(pdf["reading_id"], pdf["t_us"], pdf["extreme"]):
-            before = state
-            state, flag, started, ended, ep = step(state, int(t_us), bool(x), hold_us, needed)
-            out.append((int(rid), key[0], int(t_us), int(state[1]), flag, started, ended, state != before, ep, state[3] if flag else None))
-        res = pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
-        return res.astype({"compteur": "int32", "debut_us": "Int64", "duree_us": "Int64"})
-
-    return run
-
-
 def prepare(readings: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Distinct readings with patient, time and pressures present, as
     ``reading_id, id_patient, t_us, extreme``."""
@@ -215,6 +77,51 @@ def start_states(saved: DataFrame) -> DataFrame:
     )
 
 
+def _chunk(time: Column, cfg: Settings) -> Column:
+    return F.floor(time / F.lit(cfg.crisis_chunk_seconds * MICROS)).cast("long").alias(CHUNK)
+
+
+def _links(possible: DataFrame, hold_us: int, cfg: Settings) -> DataFrame:
+    """For readings that could open a crisis: ``reading_id``, ``next`` (the one
+    that opens the following crisis) and ``sure`` (no earlier crisis reaches it).
+
+    ``free_us`` is the time of the reading before the run: a crisis that ended
+    by then leaves the whole run to be counted.
+    """
+    c = F.col
+    chunked = possible.select("*", _chunk(c("t_us"), cfg))
+    before = with_previous(chunked, "id_patient", ["t_us", "reading_id"], "t_us", 1, "_before")
+    last = F.try_element_at("_before", F.lit(1))
+    sure = before.select("reading_id", (last.isNull() | F.coalesce(c("free_us") >= last + hold_us, F.lit(False))).alias("sure"))
+
+    # Ends of holds and free times in one order, latest first: the last free time passed is the next one.
+    target = F.struct("t_us", "reading_id")
+    free = possible.where("free_us is not null").select("id_patient", c("free_us").alias("at"), target.alias("target"), F.lit(None).cast("long").alias("reading_id"))
+    ends = possible.select("id_patient", (c("t_us") + hold_us).alias("at"), F.lit(None).cast(free.schema["target"].dataType).alias("target"), "reading_id")
+    points = free.unionByName(ends).select("*", _chunk(c("at"), cfg))
+    latest_first = Window.partitionBy("id_patient", CHUNK).orderBy(c("at").desc(), c("reading_id").asc_nulls_first())
+    later_chunks = Window.partitionBy("id_patient").orderBy(c(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    within = points.withColumn("target", F.min("target").over(latest_first.rowsBetween(Window.unboundedPreceding, 0)))
+    beyond = points.groupBy("id_patient", CHUNK).agg(F.min("target").alias("first")).withColumn("first", F.min("first").over(later_chunks))
+    following = within.where("reading_id is not null").join(beyond, ["id_patient", CHUNK])
+    return following.select("reading_id", F.coalesce("target", "first")["reading_id"].alias("next")).join(sure, "reading_id")
+
+
+def _reached(links: DataFrame) -> DataFrame:
+    """``reading_id`` of all readings that links lead to from a sure one, and the sure ones."""
+    links = cut_lineage(links)
+    reached = links.where("sure").select("reading_id")
+    jumps = links.where("next is not null").select("reading_id", "next")
+    while True:
+        ahead = jumps.join(reached, "reading_id").select(F.col("next").alias("reading_id")).distinct()
+        new = cut_lineage(ahead.join(reached, "reading_id", "left_anti"))
+        if new.isEmpty():
+            return reached
+        reached = cut_lineage(reached.unionByName(new))
+        onward = jumps.select(F.col("reading_id").alias("next"), F.col("next").alias("after"))
+        jumps = cut_lineage(jumps.join(onward, "next").select("reading_id", F.col("after").alias("next")))
+
+
 def detect(
     readings: DataFrame,
     cfg: Settings = DEFAULT,
@@ -228,38 +135,83 @@ def detect(
     (epoch seconds) and ``duree_crise_secondes``. Returns one row per reading
     with ``compteur``, ``en_crise``, ``demarre`` (a crisis starts here),
     ``termine`` (a crisis ends here), ``change`` (the detector's state differs
-    from the one before) and the episode start ``debut_us``.
+    from the one before), the episode start ``debut_us`` and, during a crisis,
+    its hold ``duree_us``. The hold must be longer than zero.
     """
-    hold = cfg.crisis_hold_seconds if hold_seconds is None else hold_seconds
-    hold_us = int(round(hold * MICROS))
+    c = F.col
+    hold_us = int(round((cfg.crisis_hold_seconds if hold_seconds is None else hold_seconds) * MICROS))
+    if hold_us <= 0:
+        raise ValueError("a crisis must be held for longer than zero seconds")
     needed = cfg.crisis_readings
-    chunk_us = cfg.crisis_chunk_seconds * MICROS
-    spark = readings.sparkSession
-    rows = readings.withColumn("_chunk", F.floor(F.col("t_us") / F.lit(chunk_us)).cast("long"))
 
+    # Earlier readings of the patient, the latest last; a saved count stands for as many extreme ones.
+    seen = F.struct("t_us", "extreme")
+    rows = readings.select("reading_id", "id_patient", "t_us", "extreme", seen.alias("seen"), _chunk(c("t_us"), cfg)).repartition("id_patient", CHUNK)
+    rows = with_previous(rows, "id_patient", ["t_us", "reading_id"], "seen", needed, "before").drop("seen")
     if initial is None:
-        init = spark.createDataFrame([], "id_patient string, crise boolean, compteur int, debut_us long, duree_us long")
-        spill_us = hold_us
+        rows = rows.select("*", *(F.lit(None).cast("long").alias(n) for n in ("saved_start", "saved_hold", "saved_count")))
     else:
-        init = start_states(initial)
-        longest = initial.agg(F.max("duree_crise_secondes")).first()[0]
-        spill_us = max(hold_us, int(round((longest or 0) * MICROS)))
-
-    # An explicit partition count keeps adaptive execution from merging the
-    # Python-heavy groups into a few tasks; grouping reuses this partitioning.
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    rows = rows.repartition(width, "id_patient", "_chunk")
-    summaries = rows.groupBy("id_patient", "_chunk").applyInPandas(_summaries(hold_us, spill_us, needed), SUMMARY_SCHEMA)
-    entries = (
-        summaries.repartition(width, "id_patient")
-        .groupBy("id_patient")
-        .cogroup(init.groupBy("id_patient"))
-        .applyInPandas(_entries(needed), ENTRY_SCHEMA)
-    )
-    return (
-        rows.groupBy("id_patient", "_chunk")
-        .cogroup(entries.groupBy("id_patient", "_chunk"))
-        .applyInPandas(_replay(hold_us, needed), OUTPUT_SCHEMA)
+        open_crisis = c("crise") & c("debut_us").isNotNull()
+        saved = start_states(initial).select(
+            "id_patient",
+            F.when(open_crisis, c("debut_us")).alias("saved_start"),
+            F.when(open_crisis, c("duree_us")).alias("saved_hold"),
+            c("compteur").cast("long").alias("saved_count"),
+        )
+        counted = F.when(c("saved_start").isNull(), F.least(F.coalesce("saved_count", F.lit(0)), F.lit(needed - 1))).otherwise(0)
+        extreme = F.struct(F.lit(None).cast("long").alias("t_us"), F.lit(True).alias("extreme"))
+        earlier = F.concat(F.array_repeat(extreme, counted.cast("int")), "before")
+        rows = rows.join(saved, "id_patient", "left").withColumn("before", F.when(F.size("before") < needed, earlier).otherwise(c("before")))
+        rows = rows.withColumn("before", F.slice("before", F.greatest(F.size("before") - needed + 1, F.lit(1)), needed))
+
+    def ago(n: int) -> Column:
+        return F.try_element_at("before", F.lit(-n))
+
+    run = c("extreme")
+    for n in range(1, needed):
+        run = run & F.coalesce(ago(n)["extreme"], F.lit(False))
+    possible = rows.where(run).select("id_patient", "reading_id", "t_us", ago(needed)["t_us"].alias("free_us"), (c("saved_start") + c("saved_hold")).alias("_until"))
+    possible = cut_lineage(possible.where("_until is null or free_us >= _until").drop("_until"))
+    opened = _reached(_links(possible, hold_us, cfg)).withColumn("demarre", F.lit(True))
+
+    # The last crisis opened up to each reading, also in an earlier chunk or before the first reading.
+    rows = rows.join(opened, "reading_id", "left").withColumn("demarre", c("demarre").isNotNull())
+    start = F.when(c("demarre"), c("t_us"))
+    so_far = Window.partitionBy("id_patient", CHUNK).orderBy("t_us", "reading_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_chunks = Window.partitionBy("id_patient").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    starts = possible.join(opened, "reading_id").select("id_patient", "t_us", _chunk(c("t_us"), cfg))
+    chunks = readings.select("id_patient", _chunk(c("t_us"), cfg), F.lit(None).cast("long").alias("t_us")).distinct().unionByName(starts)
+    carried = chunks.groupBy("id_patient", CHUNK).agg(F.max("t_us").alias("carried")).withColumn("carried", F.max("carried").over(earlier_chunks))
+    rows = rows.withColumn("own", F.max(start).over(so_far)).join(carried, ["id_patient", CHUNK], "left")
+    rows = rows.withColumn("opened", F.coalesce("own", "carried"))
+    rows = rows.withColumn("held", F.when(c("opened").isNull(), c("saved_hold")).otherwise(F.lit(hold_us)))
+    rows = rows.withColumn("start", F.coalesce("opened", "saved_start")).withColumn("end", c("start") + c("held"))
+
+    inside = F.coalesce(c("t_us") < c("end"), F.lit(False))
+    ends_here = F.coalesce(c("t_us") >= c("end"), F.lit(False)) & F.coalesce(ago(1)["t_us"] < c("end"), F.lit(True))
+
+    def counts(n: int) -> Column:
+        """Whether the reading ``n`` before this one was counted: extreme, and after the one that ended the last crisis."""
+        return F.coalesce(ago(n)["extreme"], F.lit(False)) & (c("end").isNull() | F.coalesce(ago(n + 1)["t_us"] >= c("end"), F.lit(False)))
+
+    count, unbroken = F.lit(1), F.lit(True)
+    for n in range(1, needed - 1):
+        unbroken = unbroken & counts(n)
+        count = count + unbroken.cast("int")
+    in_crisis = F.when(c("opened").isNull(), c("saved_count")).otherwise(needed)
+    rows = rows.withColumn("en_crise", inside).withColumn("termine", ends_here)
+    idle = ~c("en_crise") & ~c("termine")
+    return rows.select(
+        "reading_id",
+        "id_patient",
+        "t_us",
+        F.when(c("en_crise"), in_crisis).when(idle & c("extreme"), count).otherwise(0).cast("int").alias("compteur"),
+        "en_crise",
+        "demarre",
+        "termine",
+        (c("demarre") | c("termine") | (idle & (c("extreme") | counts(1)))).alias("change"),
+        F.when(c("en_crise") | c("termine"), c("start")).alias("debut_us"),
+        F.when(c("en_crise"), c("held")).alias("duree_us"),
     )
 
 

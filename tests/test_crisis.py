@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 
 from sphygmo.config import Settings
@@ -54,6 +55,35 @@ def test_matches_sequential_replay(spark, sf01):
     assert sum(1 for v in got.values() if v[1]) > 0
 
 
+def test_patients_in_crisis_after_crisis(spark):
+    """Random readings, mostly extreme, at equal and distant times, from every kind of saved state."""
+    rng = np.random.default_rng(3)
+    rows, states = [], []
+    saved = [None, (False, 1, None, 45.0), (False, 2, None, 45.0), (True, 3, 100.0, 45.0), (True, 3, 5.0, 300.0), (True, 3, None, 45.0)]
+    for p in range(24):
+        t = 0
+        for _ in range(int(rng.integers(1, 120))):
+            t += int(rng.choice([0, 2, 5, 20, 400], p=[0.1, 0.4, 0.3, 0.15, 0.05]))
+            rows.append((len(rows), f"p{p}", t * 1_000_000, bool(rng.random() < (0.97 if p % 2 else 0.7))))
+        if state := saved[p % 6]:
+            states.append((f"p{p}", *state))
+    readings = spark.createDataFrame(rows, "reading_id long, id_patient string, t_us long, extreme boolean").repartition(3)
+    initial = spark.createDataFrame(states, "id_patient string, en_crise boolean, compteur_mesures_anormales int, ts_debut_crise double, duree_crise_secondes double")
+    begin = {p: [c and at is not None, min(n, 2) if not c or at is None else n, at and int(at * 1e6), int(d * 1e6) if at else None] for p, c, n, at, d in states}
+    for given in (None, initial):
+        want, now = {}, dict(begin) if given is not None else {}
+        for rid, patient, t, extreme in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+            before = now.get(patient, [False, 0, None, None])
+            state, flag, started, ended, start = C.step(before, t, extreme, 45_000_000, 3)
+            now[patient] = state
+            want[rid] = (state[1], flag, started, ended, state != before, start, state[3] if flag else None)
+        found = C.detect(readings, Settings(crisis_chunk_seconds=60), initial=given)
+        assert "Pandas" not in found._jdf.queryExecution().toString()
+        got = {r.reading_id: (r.compteur, r.en_crise, r.demarre, r.termine, r.change, r.debut_us, r.duree_us) for r in found.collect()}
+        assert {k: (got[k], want[k]) for k in want if got[k] != want[k]} == {}
+        assert len(got) == len(rows)
+
+
 def test_stream_equals_arrival_order_replay(spark, sf01, tmp_path):
     src = tables.device_readings(spark, sf01)
     folder = tmp_path / "readings"
