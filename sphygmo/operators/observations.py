@@ -77,7 +77,9 @@ def extract(df: DataFrame, doc: str = "_doc") -> DataFrame:
     ``groupe_age``, ``age``, ``niveau_stress``, ``imc``, ``poids``,
     ``taille`` (with defaults), ``id_patient``, ``subject_unusable``,
     ``extension_unusable``, ``executant_reference``, ``executant_display``,
-    ``effective_text``, ``issued_text`` and the helper ``_id_falsy``.
+    ``effective_text``, ``issued_text``, ``identite_lue`` (names and age as
+    sent, without defaults), ``id_json`` (the id as JSON text, whatever its
+    type) and the helper ``_id_falsy``.
 
     The work is staged in successive projections so that every
     intermediate (lists, chosen subject, extension entries) is computed
@@ -169,7 +171,15 @@ def extract(df: DataFrame, doc: str = "_doc") -> DataFrame:
         hits = F.filter("_ext", lambda x: F.endswith(x["u"], F.lit(suffix)) & x[part].isNotNull())
         return F.try_element_at(hits, F.lit(-1))[part]
 
-    ctx = [F.exists("_ext", lambda x: x["bad"]).alias("extension_unusable")]
+    ctx = [
+        F.exists("_ext", lambda x: x["bad"]).alias("extension_unusable"),
+        F.struct(
+            last_of("/patient-prenom", "s").alias("prenom"),
+            last_of("/patient-nom", "s").alias("nom"),
+            last_of("/patient-age", "i").alias("age"),
+        ).alias("identite_lue"),
+        F.to_json("_id_v").alias("id_json"),
+    ]
     for name, suffix, default in EXTENSION_STRING_FIELDS:
         ctx.append(F.coalesce(last_of(suffix, "s"), F.lit(default)).alias(name))
     for name, suffix, default in EXTENSION_INT_FIELDS:
