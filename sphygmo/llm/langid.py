@@ -32,9 +32,10 @@ def language_samples(labelled: DataFrame, passages: int = 48, passage_chars: int
     """Sample text per language from ``doc_id``, ``text`` and ``lang``.
 
     The sample is bounded: at most ``passages`` documents for each language,
-    the first ``passage_chars`` characters of each. They are drawn by a hash of
-    ``doc_id``, so that reruns agree. The ids are chosen on the narrow columns
-    first, with one small aggregate row for each language and passage.
+    and ``passage_chars`` characters from anywhere in each. Documents and places
+    are drawn by hashes of ``doc_id``, so that reruns agree. The ids are chosen on
+    the narrow columns first, with one small aggregate row for each language and
+    passage.
     """
     known = labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
     order = F.xxhash64("doc_id", F.lit("order"))
@@ -44,20 +45,23 @@ def language_samples(labelled: DataFrame, passages: int = 48, passage_chars: int
         .collect()
     )
     picked = known.where(F.col("doc_id").isin([r.doc_id for r in chosen]))
-    rows = picked.select("lang", "doc_id", F.substring("text", 1, passage_chars).alias("text")).distinct().collect()
+    places = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("place")), places) + 1).cast("int")
+    rows = picked.select("lang", "doc_id", F.substring("text", start, passage_chars).alias("text")).distinct().collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.text)):
         samples.setdefault(row.lang, []).append(row.text)
     return {lang: _words_only(" ".join(texts)).encode() for lang, texts in samples.items()}
 
 
-def language_of(text: Column, samples: dict[str, bytes], min_score: float = 0.5) -> Column:
+def language_of(text: Column, samples: dict[str, bytes], min_margin: float = 0.01) -> Column:
     """The predicted language of a whole text: a struct of ``lang_pred``, ``score`` and ``accepted``.
 
     The score is the share that the smallest encoding has among all, each
     weighed by two to the power of minus its bytes: near 1 if the others are
-    much larger, near 1/n if all are alike. A prediction is accepted if its
-    score is above ``min_score``; an even tie between two languages is not. A
+    much larger, near 1/n if all are alike. A prediction is accepted if the
+    next smallest encoding is larger by more than ``min_margin`` of its size, so
+    long texts need a larger lead than short ones, and even ties are rejected. A
     text that is null or has no letter is ``und`` with score 0, as is every
     text if there are no samples. Ties go to the first language in order.
     """
@@ -72,23 +76,23 @@ def language_of(text: Column, samples: dict[str, bytes], min_score: float = 0.5)
             content.precompute_compress(compression_params=search)
             encoders[lang] = zstandard.ZstdCompressor(compression_params=search, dict_data=content)
 
-        def one(text: str | None) -> tuple[str, float]:
+        def one(text: str | None) -> tuple[str, float, bool]:
             if not encoders or not text or not any(map(str.isalpha, text)):
-                return UNDETERMINED, 0.0
+                return UNDETERMINED, 0.0, False
             data = _words_only(text).encode()
             pieces = [LEAD + data[i : i + PIECE] for i in range(0, len(data), PIECE)]
             sizes = {lang: sum(len(e.compress(p)) for p in pieces) for lang, e in encoders.items()}
             best = min(sizes, key=sizes.__getitem__)
-            return best, 1 / sum(math.exp2(max(-1000, sizes[best] - size)) for size in sizes.values())
+            clear = all(size - sizes[best] > min_margin * sizes[best] for lang, size in sizes.items() if lang != best)
+            return best, 1 / sum(math.exp2(max(-1000, sizes[best] - size)) for size in sizes.values()), clear
 
         for batch in batches:
-            found = pd.DataFrame([one(text) for text in batch], columns=["lang_pred", "score"])
-            yield found.assign(accepted=found["score"] > min_score)
+            yield pd.DataFrame([one(text) for text in batch], columns=["lang_pred", "score", "accepted"])
 
     return predict(text)
 
 
-def identify_languages(documents: DataFrame, samples: dict[str, bytes], min_score: float = 0.5) -> DataFrame:
+def identify_languages(documents: DataFrame, samples: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` of every document; other columns are not read."""
-    found = documents.select("doc_id", language_of(F.col("text"), samples, min_score).alias("found"))
+    found = documents.select("doc_id", language_of(F.col("text"), samples, min_margin).alias("found"))
     return found.select("doc_id", "found.*")

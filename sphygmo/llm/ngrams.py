@@ -28,8 +28,9 @@ SHARD_CHARS = 25_000_000
 END = b"\n"
 #: Share of each count that smoothing moves to unseen successors.
 DISCOUNT = 0.75
-#: Steps of quantised log10 probabilities for one power of ten; one byte spans 0 to -8.
-STEPS = 31
+#: Steps of quantised log10 probabilities for one power of ten. One byte spans 0 to -12.7, which is
+#: enough for successors seen once after a word that occurs a trillion times.
+STEPS = 20
 #: Successors are told apart by this many bits of their hash, within their word.
 TAIL = 40
 
@@ -96,7 +97,7 @@ class Trie:
         self.words = EliasFano(words, folder, "words")
         self.pointers = EliasFano(starts, folder, "pointers")
         self.tails = EliasFano((owners.astype(np.uint64) << np.uint64(TAIL)) | tails, folder, "tails")
-        self.counts = np.bincount(owners, counts, len(words)).astype(np.uint32)
+        self.counts = np.bincount(owners, counts, len(words)).astype(np.uint64)
         self.codes = quantise((counts - DISCOUNT) / self.counts[owners])
 
     def find(self, words: np.ndarray, owners: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +108,7 @@ class Trie:
         relative = (at[owners].astype(np.uint64) << np.uint64(TAIL)) | tails
         place, seen = self.tails.search(relative)
         codes = np.where(seen & known[owners], self.codes[place], 0).astype(np.uint8)
-        return np.where(known, self.counts[at], 0).astype(np.uint32), quantise(rest), codes
+        return np.where(known, self.counts[at], 0).astype(np.uint64), quantise(rest), codes
 
 
 def shard_starts(shards: int) -> np.ndarray:
@@ -177,7 +178,7 @@ def answer(requests: pd.DataFrame) -> pd.DataFrame:
             if len(words):
                 found.append([x.tobytes() for x in trie.find(own, owners, tails)])
             else:  # only held-out documents have words here
-                found.append([bytes(4 * len(own)), b"\xff" * len(own), bytes(len(tails))])
+                found.append([bytes(8 * len(own)), b"\xff" * len(own), bytes(len(tails))])
     return requests[["block", "shard"]].assign(**dict(zip(("found", "rest", "codes"), zip(*found, strict=True), strict=True)))
 
 
@@ -210,15 +211,16 @@ def score_documents(documents: DataFrame, learns: str = "true") -> DataFrame:
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (single tokens, each count raised by 0.1) and ``score`` (each token after
     the one before it, interpolated with single tokens). Null and empty texts
-    are one end token; repeated rows count and are scored each; without
+    are one end token; repeated rows and rows without an id count and are scored each; without
     training documents all tokens are unknown. ``learns`` is an SQL condition.
     """
-    rows = documents.select("doc_id", "text", F.coalesce(F.expr(learns), F.lit(False)).alias("learns"))
+    # Ids travel as text, as pandas would round large ones in a column with nulls.
+    rows = documents.select(F.col("doc_id").cast("string"), "text", F.coalesce(F.expr(learns), F.lit(False)).alias("learns"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, shards = chars // BLOCK_CHARS + 1, chars // SHARD_CHARS + 1
     tokens, distinct = vocabulary(rows, shards)
     total = tokens + 0.1 * (distinct + 1)
-    block = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(blocks)).cast("int")
+    block = F.pmod(F.xxhash64("doc_id", "text", F.lit("block")), F.lit(blocks)).cast("int")
     dealt = rows.withColumn("block", block).repartition(blocks, "block")
 
     def ask(part: pd.DataFrame) -> pd.DataFrame:
@@ -228,7 +230,7 @@ def score_documents(documents: DataFrame, learns: str = "true") -> DataFrame:
 
     def score(part: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         own, replies = Block(part["text"].tolist(), part["learns"].to_numpy(bool)), replies.sort_values("shard")
-        count = np.frombuffer(b"".join(replies["found"]), np.uint32)
+        count = np.frombuffer(b"".join(replies["found"]), np.uint64)
         rest = restore(np.frombuffer(b"".join(replies["rest"]), np.uint8))
         direct = restore(np.frombuffer(b"".join(replies["codes"]), np.uint8))
         single = (count + 0.1) / total
@@ -246,8 +248,6 @@ def score_documents(documents: DataFrame, learns: str = "true") -> DataFrame:
 
     asked = dealt.groupBy("block").applyInPandas(ask, "block int, shard int, words binary, fan binary, tails binary, counts binary")
     answers = asked.groupBy("shard").applyInPandas(answer, "block int, shard int, found binary, rest binary, codes binary")
-    return (
-        dealt.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInPandas(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    )
+    columns = "doc_id string, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, columns)
+    return scored.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))

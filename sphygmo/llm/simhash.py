@@ -47,7 +47,9 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
             found = np.array([simhash(text, shingle) for text in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found.view(np.int64)})
 
-    return documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    # As text, as pandas would round large ids in a column with nulls.
+    rows = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(hashed, "doc_id string, fingerprint long")
+    return rows.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def merge_components(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,7 +96,7 @@ def _shards(count: int, distinct: DataFrame, bits: int) -> DataFrame:
             near = F.when(d <= border + bits, F.transform(shards, lambda s: s * 2)).otherwise(none)
             far = F.when(d > border, F.transform(shards, lambda s: s * 2 + 1)).otherwise(none)
             shards = F.concat(near, far)
-    return distinct.select("fingerprint", "doc_id", F.explode(shards).alias("shard"))
+    return distinct.select("fingerprint", F.explode(shards).alias("shard"))
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> Da
     Documents are linked if their fingerprints differ in ``bits`` or fewer; the
     component is the smallest ``doc_id`` reachable over links. Null and empty
     texts have fingerprint 0 and are linked like any other; repeated rows keep
-    a row each. Only ``doc_id`` and ``text`` are read.
+    a row each. Rows without an id are linked too; a component with no id at
+    all has none. Only ``doc_id`` and ``text`` are read.
 
     Copies share a fingerprint and are compared once, so groups of any size
     cost one row in the tree.
@@ -138,13 +141,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> Da
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("doc_id")
-        ids = shard["doc_id"].to_numpy()
-        first = close_groups(shard["fingerprint"].to_numpy().view(np.uint64), bits)
-        linked = np.flatnonzero(first != np.arange(len(ids)))
-        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
+        prints = shard["fingerprint"].to_numpy()
+        first = close_groups(prints.view(np.uint64), bits)
+        linked = np.flatnonzero(first != np.arange(len(prints)))
+        return pd.DataFrame({"a": prints[linked], "b": prints[first[linked]]})
 
     links = _shards(distinct.count(), distinct, bits).groupBy("shard").applyInPandas(link, "a long, b long")
-    components = connect(links).withColumnRenamed("node", "doc_id")
-    named = distinct.join(components, "doc_id", "left").select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
+    components = connect(links).withColumnRenamed("node", "fingerprint")
+    joined = distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    least = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = joined.join(least, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -20,6 +20,8 @@ QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 16384
 #: Queries whose score arrays are held at once.
 AT_ONCE = 32
+#: Stands for a missing id while scores are compared; ids must be smaller.
+NO_ID = 2**63 - 1
 
 
 def scaled(vector: Column, scale: int = 64) -> Column:
@@ -60,9 +62,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     take no part, shorter ones count as padded with 0). ``is_query`` picks the
     queries. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``,
     ties to the smaller ``vec_id``; all other rows if they are fewer than k.
-    Rows with an equal id and equal values count once.
+    Rows with an equal id and equal values count once. Rows without an id are
+    found like any other, after all ids in ties; they ask nothing.
     """
-    rows = vectors.select("vec_id", "values", is_query.alias("asks")).where("values is not null").distinct()
+    asks = F.coalesce(is_query & F.col("vec_id").isNotNull(), F.lit(False))
+    named = F.coalesce("vec_id", F.lit(NO_ID)).alias("vec_id")
+    rows = vectors.select(named, "values", asks.alias("asks")).where("values is not null").distinct()
     counts = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("values"))).first()
     candidate_blocks, query_blocks, width = counts[0] // CANDIDATE_BLOCK + 1, counts[1] // QUERY_BLOCK + 1, counts[2] or 0
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -88,4 +93,5 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     pairs = asking.groupBy("q", "c").cogroup(held.groupBy("q", "c"))
     found = pairs.applyInPandas(score, "query_id long, vec_id long, score long")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best_found = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best_found.select("query_id", "rank", F.nullif("vec_id", F.lit(NO_ID)).alias("vec_id"), "score")

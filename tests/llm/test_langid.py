@@ -24,6 +24,17 @@ def test_short_texts_are_told_apart(spark, sf01):
     assert total > 200 and right / total > 0.9 and accepted / total > 0.9
 
 
+def test_mixed_texts_are_rejected(spark, sf01):
+    """Half a text in each of two languages is no text of either, however long it is."""
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).where("length(text) > 3000")
+    samples = language_samples(docs)
+    halves = {r.lang: r.text for r in docs.groupBy("lang").agg(F.min_by(F.substring("text", 1, 3000), "doc_id").alias("text")).where("lang is not null").collect()}
+    first, second = sorted(halves)[:2]
+    even = identify_languages(spark.createDataFrame([(1, halves[first]), (2, halves[second])], "doc_id long, text string"), samples, 0.0)
+    strict = identify_languages(spark.createDataFrame([(1, halves[first] + halves[second])], "doc_id long, text string"), samples, 0.2)
+    assert all(r.accepted for r in even.collect()) and not strict.first().accepted
+
+
 def test_odd_rows(spark):
     rows = [(i, text, lang, 1) for i, (text, lang) in enumerate([("the cat and the dog of the house", "en"), ("der Hund und die Katze mit dem Haus", "de")] * 20)]
     schema = "doc_id long, text string, lang string, score int"

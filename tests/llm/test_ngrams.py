@@ -68,6 +68,17 @@ def test_small_blocks(spark, monkeypatch):
     assert ngrams.score_documents(docs.limit(0)).count() == 0
 
 
+def test_missing_and_large_ids(spark):
+    rows = [(None, "a b"), (None, "a"), (2**60 + 1, "a b c"), (2**60 + 2, "a b c d")]
+    found = ngrams.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_tokens) for r in found} == {(None, 3), (None, 2), (2**60 + 1, 4), (2**60 + 2, 5)} and len(found) == 4
+
+
+def test_rare_successors_keep_their_probability():
+    rare = np.array([0.25 / 1e12, 1e-9, 0.5])
+    assert np.abs(np.log10(ngrams.restore(ngrams.quantise(rare)) / rare)).max() <= 0.5 / ngrams.STEPS + 1e-9
+
+
 def test_whole_table(spark, sf01):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()]
     found = model_scores(spark, sf01).collect()

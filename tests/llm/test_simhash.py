@@ -70,6 +70,13 @@ def test_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_missing_and_large_ids(spark):
+    rows = [(None, "one text"), (2**60 + 1, "one text"), (2**60 + 2, "one text"), (None, "quite another text of more words")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, None), (None, 2**60 + 1), (2**60 + 1, 2**60 + 1), (2**60 + 2, 2**60 + 1)]
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == sorted(want, key=str)
+
+
 def test_whole_table(spark, sf01):
     texts = dict(map(tuple, spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()))
     prints = {i: brute_print(t) for i, t in texts.items()}

@@ -30,3 +30,10 @@ def test_equals_plain_search(spark, monkeypatch):
 def test_whole_table(spark, sf01):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{sf01}/embeddings.parquet").collect()]
     assert {tuple(r) for r in nearest_vectors(spark, sf01).collect()} == brute(rows)
+
+
+def test_missing_and_large_ids(spark):
+    rows = [(20, [1]), (2**60 + 1, [3]), (2**60 + 3, [3]), (None, [3]), (None, [5])]
+    vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
+    found = topk.top_k(vectors, F.col("vec_id") == 20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(None, 5), (2**60 + 1, 3), (2**60 + 3, 3), (None, 3)]
