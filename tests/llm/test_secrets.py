@@ -61,3 +61,11 @@ def test_whole_table(spark, sf01):
     found = secret_spans(spark, sf01).collect()
     assert len(found) == len(texts) and sum(r.n_access + r.n_hex for r in found) > 5
     assert all(r.spans == brute(texts[r.doc_id] or "") for r in found)
+
+
+def test_counts_by_kind(spark, tmp_path):
+    docs = [(i, t) for i, t in enumerate(TEXTS)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in secret_spans(spark, str(tmp_path)).collect():
+        kinds = [s.split(":")[0] for s in brute(TEXTS[r.doc_id] or "").split(",")]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex"))), TEXTS[r.doc_id]
