@@ -190,7 +190,7 @@ def renewed_profiles(patients: DataFrame, readings: DataFrame, cfg: Settings = D
         sys_shift, dia_shift = circadian_offset(utc_hour_fraction(c("mesure_le")), F.lit(group))
         s = c("systolique") - stress - sys_shift
         d = c("diastolique") - 0.45 * stress - dia_shift
-        parts = {"moyenne_sys": F.avg(s), "moyenne_dia": F.avg(d), "ecart_type_sys": F.stddev(s), "ecart_type_dia": F.stddev(d), "r": F.corr(s, d)}
+        parts = {"moyenne_sys": F.avg(s), "moyenne_dia": F.avg(d), "ecart_type_sys": F.stddev(s), "ecart_type_dia": F.stddev(d), "covariance": F.covar_samp(s, d)}
         return F.struct(*(part.alias(name) for name, part in parts.items()))
 
     sums = plausible.groupBy("id_patient").agg(F.count("*").alias("n"), summary("jeune").alias("young"), summary("adulte").alias("older"))
@@ -198,5 +198,5 @@ def renewed_profiles(patients: DataFrame, readings: DataFrame, cfg: Settings = D
     enough = F.coalesce(c("n") >= min_readings, F.lit(False))
     usual = [F.when(enough, c("new")[name]).otherwise(c(name)).alias(name) for name in ("moyenne_sys", "moyenne_dia", "ecart_type_sys", "ecart_type_dia")]
     varied = enough & (c("new.ecart_type_sys") > 0) & (c("new.ecart_type_dia") > 0)
-    correlation = F.when(varied, c("new.r")).otherwise(usual_correlation).alias("correlation")
+    correlation = F.when(varied, c("new.covariance") / c("new.ecart_type_sys") / c("new.ecart_type_dia")).otherwise(usual_correlation).alias("correlation")
     return met.select("id_patient", F.coalesce("n", F.lit(0)).cast("long").alias("n_lectures"), *usual, correlation)

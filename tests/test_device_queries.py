@@ -57,6 +57,17 @@ def test_profiles_are_renewed_from_readings(spark, tmp_path, age, amplitude):
     assert tuple(found["p1"])[1:] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("step", [0, 1])
+@pytest.mark.parametrize("count", [2, 12])
+def test_pressures_that_never_vary(spark, tmp_path, count, step):
+    """Readings of one moment and one stress level, with one systolic value."""
+    write_readings(spark, str(tmp_path), [(0, 120, 75 + i * step, 1) for i in range(count)])
+    columns = "id_patient string, age int, moyenne_sys double, moyenne_dia double, ecart_type_sys double, ecart_type_dia double"
+    spark.createDataFrame([("p1", 40, 1.0, 2.0, 3.0, 4.0)], columns).write.parquet(str(tmp_path / "patients.parquet"))
+    (found,) = devices.refresh_patient_profiles(spark, str(tmp_path)).collect()
+    assert (found.n_lectures, found.ecart_type_sys, found.correlation) == (count, 0.0 if count == 12 else 3.0, 0.6)
+
+
 @pytest.mark.parametrize(("count", "learned"), [(48, True), (9, False), (12, False)])
 def test_daily_wave_is_recovered(spark, tmp_path, count, learned):
     """Readings made up from a known wave: hourly over two days, too few, or over half a day only."""
