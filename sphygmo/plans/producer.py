@@ -75,7 +75,7 @@ def observation_producer(spark, base_dir, cfg: Settings = DEFAULT, hold_seconds:
     return tagged_observations(spark, base_dir, cfg, hold_seconds).drop("value")
 
 
-def live_observation_producer(spark, base_dir, cfg: Settings = DEFAULT, since=RESUME_AT, folder=None, root=None, files_per_batch=1, broker=None):
+def live_observation_producer(spark, base_dir, cfg: Settings = DEFAULT, since=RESUME_AT, folder=None, root=None, files_per_batch=None, broker=None):
     """Produce observations live after a restart at ``since``.
 
     Before any observation, saved crisis states are restored (expired ones are

@@ -134,7 +134,7 @@ def test_copies_count_once_however_late(spark, sf01, tmp_path):
 def streams_rows(spark, base, folder, root):
     from sphygmo.plans import streams
 
-    return streams.detect_crises_stream(spark, base, folder=folder, root=root).collect()
+    return streams.detect_crises_stream(spark, base, folder=folder, root=root, files_per_batch=1).collect()
 
 
 def devices_stream(spark, base, folder, root):

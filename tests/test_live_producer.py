@@ -50,7 +50,7 @@ def test_equals_replay_however_readings_arrive(spark, sf001, tmp_path, files):
     for i in range(1, files + 1):
         rows.where(F.col("place") == i).drop("place").coalesce(1).write.mode("append").parquet(os.path.join(base, "device_readings.parquet"))
 
-    found = {r.reading_id: r for r in producer.live_observation_producer(spark, base, root=root).collect()}
+    found = {r.reading_id: r for r in producer.live_observation_producer(spark, base, root=root, files_per_batch=1).collect()}
     flags = replayed(rows.drop("place").collect(), devices.restore_crisis_state(spark, base, as_of=devices.RESUME_AT).collect(), since)
     assert found.keys() == flags.keys() and flags[10**6] and not flags[2 * 10**6]
     for key, row in found.items():

@@ -62,11 +62,11 @@ def test_alert_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     for i, f in enumerate(files[:2]):
         shutil.copy(f, feed / f"part-{i:03d}.parquet")
         time.sleep(0.05)
-    streams.alerts_stream(spark, sf001, folder=str(feed), root=root)
+    streams.alerts_stream(spark, sf001, folder=str(feed), root=root, files_per_batch=1)
     for i, f in enumerate(files[2:], start=2):
         shutil.copy(f, feed / f"part-{i:03d}.parquet")
         time.sleep(0.05)
-    got = streams.alerts_stream(spark, sf001, folder=str(feed), root=root)
+    got = streams.alerts_stream(spark, sf001, folder=str(feed), root=root, files_per_batch=1)
     want = M.bp_alerts(spark, sf001)
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.collect()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sphygmo.plans import messages, streams
 from sphygmo.sources.tables import read_table
+from sphygmo.streaming import sources
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def folder_tables(spark, sf001, tmp_path_factory):
 
 
 def test_lagging_partition_loses_nothing(spark, folder_tables):
-    streamed = streams.observation_consumer(spark, folder_tables).select("partition", "offset").collect()
+    streamed = streams.observation_consumer(spark, folder_tables, files_per_batch=1).select("partition", "offset").collect()
     landed = messages.outcomes(spark, folder_tables).select("partition", "offset").collect()
     assert len(streamed) == len(set(streamed)) and set(streamed) == set(landed)
 
@@ -34,13 +35,13 @@ def test_files_with_interleaved_offsets_lose_nothing(spark, sf001, tmp_path):
     rows = read_table(spark, sf001, "bp_messages")
     for part in ("offset % 3 = 2", "offset % 3 = 1", "offset % 3 = 0 or offset % 5 = 0"):
         rows.where(part).coalesce(1).write.mode("append").parquet(path)
-    streamed = streams.observation_consumer(spark, str(tmp_path)).select("partition", "offset").collect()
+    streamed = streams.observation_consumer(spark, str(tmp_path), files_per_batch=1).select("partition", "offset").collect()
     landed = rows.select("partition", "offset").distinct().collect()
     assert len(streamed) == len(landed) and set(streamed) == set(landed)
 
 
 def test_timeseries_stream_equals_batch(spark, folder_tables):
-    found = {(r.heure, r.id_patient): r for r in streams.pressure_timeseries_stream(spark, folder_tables).drop("fermee").collect()}
+    found = {(r.heure, r.id_patient): r for r in streams.pressure_timeseries_stream(spark, folder_tables, files_per_batch=1).drop("fermee").collect()}
     want = {(r.heure, r.id_patient): r for r in messages.pressure_timeseries(spark, folder_tables).collect()}
     assert found.keys() == want.keys()
     for key, row in want.items():
@@ -50,7 +51,7 @@ def test_timeseries_stream_equals_batch(spark, folder_tables):
 def test_hours_close_after_the_allowance(spark, folder_tables, tmp_path):
     """Late readings go to a table of their own; with it, all readings are there."""
     root = str(tmp_path / "hours")
-    found = streams.pressure_timeseries_stream(spark, folder_tables, root=root, lateness_seconds=3600).collect()
+    found = streams.pressure_timeseries_stream(spark, folder_tables, root=root, lateness_seconds=3600, files_per_batch=1).collect()
     late = spark.read.parquet(os.path.join(root, "late")).collect()
     every = messages.pressure_timeseries(spark, folder_tables).agg(F.sum("n")).first()[0]
     assert 0 < len(late) < every == len(late) + sum(r.n for r in found)
@@ -71,3 +72,15 @@ def test_new_files_are_seen(spark, sf001, tmp_path):
 def test_single_file_is_streamed(spark, sf001):
     streamed = streams.volume_counts_stream(spark, sf001).collect()
     assert sorted(streamed) == sorted(messages.volume_counts(spark, sf001).collect())
+
+
+def test_small_files_share_a_batch(spark, sf001, tmp_path, monkeypatch):
+    """Files are read together up to a size; the size of batches changes no row."""
+    read_table(spark, sf001, "device_readings").repartition(3, "id_patient").write.parquet(str(tmp_path / "device_readings.parquet"))
+    found = []
+    for size, batches in ((sources.BATCH_BYTES, 1), (1, 3)):
+        monkeypatch.setattr(sources, "BATCH_BYTES", size)
+        root = str(tmp_path / f"run{size}")
+        found.append(sorted(streams.detect_crises_stream(spark, str(tmp_path), root=root).collect()))
+        assert spark.read.parquet(os.path.join(root, "crisis")).select("batch_id").distinct().count() == batches
+    assert found[0] == found[1] != []
