@@ -6,9 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from sphygmo.plans import messages, streams
+from sphygmo.plans import messages, models, streams
 from sphygmo.sources.tables import read_table
-from sphygmo.streaming import sources
+from sphygmo.streaming import jobs, sources
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,21 @@ def test_timeseries_stream_equals_batch(spark, folder_tables):
         assert tuple(found[key][2:]) == pytest.approx(tuple(row[2:]))
 
 
+def test_trend_and_scores_equal_batch(spark, folder_tables, tmp_path):
+    """In arrival order, so all files in one batch."""
+    trend = streams.systolic_trend_stream(spark, folder_tables)
+    assert sorted(trend.collect()) == sorted(messages.systolic_trend(spark, folder_tables).select(trend.columns).collect())
+    model = str(tmp_path / "model")
+    models.ml_train_risk_model(spark, folder_tables, path=model)
+    scores = streams.ml_score_stream(spark, folder_tables, model_path=model)
+    assert sorted(scores.collect()) == sorted(models.ml_score_readings(spark, folder_tables, path=model).select(scores.columns).collect())
+
+
+def test_documents_stay_out_of_the_state_processor(spark, folder_tables):
+    read = jobs.processed(sources.landed_message_stream(spark, f"{folder_tables}/bp_messages.parquet"), columns=("sys_raw",))
+    assert set(read.columns) == {*jobs.TREND_COLUMNS, "sys_raw", "indicateur_tendance", "prev_sys"}
+
+
 def test_hours_close_after_the_allowance(spark, folder_tables, tmp_path):
     """Late readings go to a table of their own; with it, all readings are there."""
     root = str(tmp_path / "hours")
