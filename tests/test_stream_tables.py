@@ -5,10 +5,11 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sphygmo.plans import messages, models, streams
 from sphygmo.sources.tables import read_table
-from sphygmo.streaming import jobs, sources
+from sphygmo.streaming import jobs, sources, state
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +100,20 @@ def test_small_files_share_a_batch(spark, sf001, tmp_path, monkeypatch):
         found.append(sorted(streams.detect_crises_stream(spark, str(tmp_path), root=root).collect()))
         assert spark.read.parquet(os.path.join(root, "crisis")).select("batch_id").distinct().count() == batches
     assert found[0] == found[1] != []
+
+
+def test_patients_share_state_keys(spark, tmp_path):
+    """A batch of many patients, one reading each (made up for the test), needs few calls and state rows."""
+    count = 4 * state.GROUPS
+    readings = spark.range(count).selectExpr("id as reading_id", "concat('p', id) as id_patient", "id as t_us", "id as r_us", "true as extreme")
+    readings.coalesce(1).write.parquet(str(tmp_path / "readings"))
+    records = spark.range(count).selectExpr(
+        "'t' as topic", "0 as partition", "id as offset", "timestamp_seconds(id) as timestamp", "string(null) as motif", "concat('p', id) as id_patient", "120 as pression_systolique"
+    )
+    records.coalesce(1).write.parquet(str(tmp_path / "records"))
+    trend = StructType([*records.schema, StructField("indicateur_tendance", StringType()), StructField("prev_sys", IntegerType())])
+    for name, rows, process in (("readings", readings, state.crisis_processor), ("records", records, lambda df: state.trend_processor(df, trend))):
+        out, seen = process(spark.readStream.schema(rows.schema).parquet(str(tmp_path / name))), []
+        run = jobs.run_available(out, lambda batch, i: seen.append(batch.count()), str(tmp_path / f"{name}_checkpoint"), name)
+        keyed = [op["numRowsTotal"] for p in run.recentProgress for op in p["stateOperators"] if op["operatorName"] == "applyInPandasWithState"]
+        assert sum(seen) == count and 0 < max(keyed) <= state.GROUPS
