@@ -151,3 +151,13 @@ def test_backfill_sinks(spark, landed, tmp_path):
     M.observation_backfill(spark, landed, sink_root=root)
     counts = {name: spark.read.format(fmt).load(os.path.join(root, name)).count() for name, fmt in (("dead_letters", "parquet"), ("alerts", "parquet"), ("archive", "json"), ("anomaly_store", "parquet"))}
     assert counts == {"dead_letters": 1, "alerts": 6, "archive": 1, "anomaly_store": 6}
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dead_letters_move_only_rejected_documents(spark, landed):
+    """Accepted deliveries are dropped before copies are."""
+    plan = optimized(M.dead_letters(spark, landed))
+    assert 0 <= plan.index("Aggregate") < plan.rindex("Filter isnotnull(motif")
