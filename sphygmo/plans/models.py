@@ -42,8 +42,9 @@ def model_path(spark, base_dir: str) -> str:
     return os.path.join(work_root(spark), "models", f"risk-{tag}")
 
 
-def _train(spark, base_dir, cfg, path):
-    feats = cut_lineage(ML.patient_split(ml_features(spark, base_dir, cfg)))
+def _train(known, path):
+    """Train on stored feature rows, and save the model under ``path``."""
+    feats = cut_lineage(ML.patient_split(known))
     train = feats.where(~F.col("is_test"))
     test = feats.where(F.col("is_test"))
     model = ML.fit(train)
@@ -56,7 +57,7 @@ def ml_train_risk_model(spark, base_dir, cfg: Settings = DEFAULT, path: str | No
     """Train on patients outside the test split, save the fitted pipeline,
     and report test accuracy and AUC (one row)."""
     path = path or model_path(spark, base_dir)
-    n_train, n_test, acc, auc = _train(spark, base_dir, cfg, path)
+    n_train, n_test, acc, auc = _train(cut_lineage(ml_features(spark, base_dir, cfg)), path)
     return spark.createDataFrame(
         [(int(n_train), int(n_test), float(acc), float(auc))], "n_train bigint, n_test bigint, accuracy double, auc double"
     )
@@ -66,13 +67,18 @@ def load_or_train(spark, base_dir, cfg: Settings = DEFAULT, path: str | None = N
     """The saved model under ``path``; without a path, one trained on the current data."""
     if path is None:
         path = model_path(spark, base_dir)
-        _train(spark, base_dir, cfg, path)
+        _train(cut_lineage(ml_features(spark, base_dir, cfg)), path)
     return PipelineModel.load(path)
 
 
 def ml_score_readings(spark, base_dir, cfg: Settings = DEFAULT, path: str | None = None):
-    model = load_or_train(spark, base_dir, cfg, path)
-    scored = ML.score(model, ml_features(spark, base_dir, cfg))
+    """Score every valid reading with the saved model under ``path``; without a
+    path, with one trained on the same features, which are made once."""
+    known = ml_features(spark, base_dir, cfg)
+    if path is None:
+        path, known = model_path(spark, base_dir), cut_lineage(known)
+        _train(known, path)
+    scored = ML.score(PipelineModel.load(path), known)
     return scored.select("partition", "offset", "ml_prediction", "ml_proba")
 
 
@@ -84,7 +90,7 @@ def ml_categorise_readings(spark, base_dir, cfg: Settings = DEFAULT, path: str |
     come from the saved copies.
     """
     category = classify(F.col("sys_adj"), F.col("dia_adj"))["categorie"]
-    known = cut_lineage(ML.patient_split(ml_features(spark, base_dir, cfg)).withColumn("categorie", category))
+    known = cut_lineage(ML.patient_split(cut_lineage(ml_features(spark, base_dir, cfg))).withColumn("categorie", category))
     path = path or fresh_path(spark, "categories")
     model, trust = ML.fit_categories(known.where(~F.col("is_test")))
     model.write().overwrite().save(os.path.join(path, "tree"))
