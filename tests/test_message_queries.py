@@ -161,3 +161,11 @@ def test_dead_letters_move_only_rejected_documents(spark, landed):
     """Accepted deliveries are dropped before copies are."""
     plan = optimized(M.dead_letters(spark, landed))
     assert 0 <= plan.index("Aggregate") < plan.rindex("Filter isnotnull(motif")
+
+
+def test_alerts_are_made_without_documents(spark, landed):
+    """Of the parsed table, alerts, archive and anomalies read no document."""
+    outputs = R.consumer_outputs(*M.consumed(spark, landed))
+    for name in ("alerts", "archive", "anomalies"):
+        read = outputs[name]._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema" in read and "value:binary" not in read
