@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sphygmo.functions import jsonv as J
 from sphygmo.operators import observations as O
 from sphygmo.operators.enrichment import with_trend
 from tests.helpers import base_observation, messages, stress
@@ -136,3 +137,12 @@ def test_rare_shapes(spark):
         "enrichissement", None, None, "id_manquant", "id_manquant", "composants_manquants", "composants_manquants", None, "decodage",
     ]
     assert rows[7].statut == "amended"
+
+
+def test_typed_entries(spark):
+    """Lists are read into typed entries; what doesn't fit is null and one object is a list of one."""
+    texts = ['{"x": [{"n": 1, "s": 2}, {"n": "z"}, 3, null]}', '{"x": {"n": 4}}', '{"x": {}}', '{"x": 5}', '{"x": []}', "{}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    read = J.entries(F.try_parse_json("t"), "$.x", "struct<n: int, s: string>")
+    found = [[e and tuple(e) for e in r.e] for r in rows.select("i", read.alias("e")).orderBy("i").collect()]
+    assert found == [[(1, "2"), (None, None), None, None], [(4, None)], [(None, None)], [], [], []]
