@@ -117,3 +117,11 @@ def test_patients_share_state_keys(spark, tmp_path):
         run = jobs.run_available(out, lambda batch, i: seen.append(batch.count()), str(tmp_path / f"{name}_checkpoint"), name)
         keyed = [op["numRowsTotal"] for p in run.recentProgress for op in p["stateOperators"] if op["operatorName"] == "applyInPandasWithState"]
         assert sum(seen) == count and 0 < max(keyed) <= state.GROUPS
+
+
+def test_volumes_carry_no_documents(spark, folder_tables, tmp_path):
+    """Daily volumes equal the batch result, and their stream hands on only the columns that they need."""
+    found = streams.volume_counts_stream(spark, folder_tables, root=str(tmp_path), files_per_batch=1)
+    assert sorted(found.collect()) == sorted(messages.volume_counts(spark, folder_tables).select(found.columns).collect())
+    carried = set(spark.read.parquet(str(tmp_path / "current_batch")).columns)
+    assert "categorie" in carried and not carried & {"key", "value", "_text", "raison"}
