@@ -146,3 +146,19 @@ def test_typed_entries(spark):
     read = J.entries(F.try_parse_json("t"), "$.x", "struct<n: int, s: string>")
     found = [[e and tuple(e) for e in r.e] for r in rows.select("i", read.alias("e")).orderBy("i").collect()]
     assert found == [[(1, "2"), (None, None), None, None], [(4, None)], [(None, None)], [], [], []]
+
+
+def test_members_of_other_types(spark):
+    """Text that looks like another type stays text, and other types don't become text. Payloads are made up for the test."""
+    url = "http://example.org/patient-"
+
+    def named(**member):
+        return base_observation(extension=[{"url": url + "prenom", "valueString": "Ana"}, {"url": url + "prenom", **member}])
+
+    names = [named(valueString=v) for v in ("57", 57, "true", True, "[x]", ["x"], "", None)]
+    weights = [base_observation(extension=[{"url": url + "poids", "valueDecimal": v}]) for v in (True, "true", "81.5", 81.5, "81.5d", 1e2, None)]
+    rows = parse(spark, names + weights + [base_observation(sys=True), base_observation(sys="true")])
+    assert [r.prenom for r in rows[:8]] == ["57", "Ana", "true", "Ana", "[x]", "Ana", "", "Ana"]
+    default = rows[0].poids
+    assert [r.poids for r in rows[8:15]] == [1.0, default, 81.5, 81.5, default, 100.0, default]
+    assert [r.motif for r in rows[15:]] == ["hors_plage", "composants_manquants"]
