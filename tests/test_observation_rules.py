@@ -1,9 +1,12 @@
 """Decoding, validation, classification and trend rules on hand-built rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from sphygmo.functions import jsonv as J
+from sphygmo.functions.timefmt import parse_iso_utc
 from sphygmo.operators import observations as O
 from sphygmo.operators.enrichment import with_trend
 from tests.helpers import base_observation, messages, stress
@@ -162,3 +165,26 @@ def test_members_of_other_types(spark):
     default = rows[0].poids
     assert [r.poids for r in rows[8:15]] == [1.0, default, 81.5, 81.5, default, 100.0, default]
     assert [r.motif for r in rows[15:]] == ["hors_plage", "composants_manquants"]
+
+
+def test_offsets_of_times(spark):
+    texts = ["2026-03-02T00:30:00.25+05:45", "2026-03-02T00:30:00-23:59", "2026-03-02T00:30:00Z", "2026-03-02T00:30:00", "2024-02-29T23:59:59.000001-00:30"]
+    wrong = ["2026-03-02T00:30:00+24:00", "2026-02-30T00:30:00Z", "2026-03-02T24:00:00", "0000-01-01T00:00:00Z", "2026-03-02 00:30:00", "2026-03-02T00:30:60Z", None]
+    rows = parse_times(spark, texts + wrong)
+    want = ["2026-03-01 18:45:00.25", "2026-03-03 00:29:00", "2026-03-02 00:30:00", "2026-03-02 00:30:00", "2024-03-01 00:29:59.000001"]
+    assert rows == want + [None] * len(wrong)
+
+
+def parse_times(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    micros = F.unix_micros(parse_iso_utc(F.col("t")))
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(20,6)"))
+    return [r.w for r in df.select("i", wall.cast("string").alias("w")).orderBy("i").collect()]
+
+
+def test_generated_code_is_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which is many times slower."""
+    parsed = O.with_times(O.with_category(O.parse_messages(messages(spark, [base_observation()]))))
+    parsed.drop("_doc").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
