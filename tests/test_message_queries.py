@@ -144,6 +144,14 @@ def test_streams_equal_batch(spark, landed, tmp_path):
     assert feed == {r.offset: (r.routing_key, json.loads(r.value)) for r in M.validated_feed(spark, landed).collect()}
 
 
+def test_feed_stream_carries_records_whole(spark, landed):
+    """The stream of the feed alone keeps each record in two columns while it looks for the trend, and gives the same text."""
+    carried = streams.J.processed(streams._messages(spark, landed), columns=streams.J.columns_for({"validated_feed"})).columns
+    assert {"record", "document"} <= set(carried) and not {"value", "prenom", "date_emise"} & set(carried)
+    feed = {r.offset: r.value for r in streams.validated_feed_stream(spark, landed).collect()}
+    assert feed == {r.offset: r.value for r in M.validated_feed(spark, landed).collect()}
+
+
 def test_backfill_sinks(spark, landed, tmp_path):
     root = str(tmp_path)
     went = {r.offset: (r.destination, r.alerted) for r in M.observation_backfill(spark, landed, sink_root=root).collect()}
